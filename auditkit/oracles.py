@@ -1,3 +1,27 @@
 """Independent SQL formulations of the jobs, for checking them with DuckDB."""
 
-ORACLE_SQL: dict[str, str] = {}
+from auditkit.plans import trade_sample_sql as ts
+
+ORACLE_SQL: dict[str, str] = {
+    "branch_scope": ts.BRANCH_SCOPE_SQL,
+    "scope_errors": ts.SCOPE_ERRORS_SQL,
+    "approver_scope": ts.APPROVER_SCOPE_SQL,
+    "trade_population": ts.TRADE_POPULATION_SQL,
+    "trade_population_rolling": ts.TRADE_POPULATION_ROLLING_SQL,
+    "order_dedup": ts.ORDER_DEDUP_SQL,
+    "order_dedup_before_filter": ts.ORDER_DEDUP_BEFORE_FILTER_SQL,
+    "approved_trades": ts.APPROVED_TRADES_SQL,
+    "trade_rule_matches": ts.TRADE_RULE_MATCHES_SQL,
+    "new_account_initial_trades": ts.NEW_ACCOUNT_INITIAL_TRADES_SQL,
+    "new_account_first_trades_any_approval": ts.NEW_ACCOUNT_FIRST_TRADES_ANY_APPROVAL_SQL,
+    "sample_gates": ts.SAMPLE_GATES_SQL,
+    "trade_sample": ts.TRADE_SAMPLE_SQL,
+    "trade_sample_rolling": ts.TRADE_SAMPLE_ROLLING_SQL,
+    "trade_sample_basic": ts.TRADE_SAMPLE_BASIC_SQL,
+    "trade_sample_population": ts.TRADE_SAMPLE_POPULATION_SQL,
+    "supervision_sample_unapproved": ts.SUPERVISION_SAMPLE_UNAPPROVED_SQL,
+    "sample_quota_report": ts.SAMPLE_QUOTA_REPORT_SQL,
+    "approval_coverage_report": ts.APPROVAL_COVERAGE_REPORT_SQL,
+    "rule_hit_counts": ts.RULE_HIT_COUNTS_SQL,
+    "trade_blotter": ts.TRADE_BLOTTER_SQL,
+}
