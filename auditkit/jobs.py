@@ -284,3 +284,54 @@ def client_rep_mismatch(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     return quality.client_rep_mismatch(t.client, t.advisor)
 
+
+
+# -- incremental tables --------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, job: str, source: str):
+    from auditkit.streaming.jobs import StreamPaths
+    from auditkit.streaming.tables import stream_folder
+
+    folder = stream_folder(spark, job, source)
+    return StreamPaths(table=f"{folder}/table", checkpoint=f"{folder}/checkpoint")
+
+
+def trade_population_incremental(spark: SparkSession, base: str) -> DataFrame:
+    from auditkit.sources.tables import table_path
+    from auditkit.streaming import jobs as streams
+
+    t = _tables(spark, base)
+    source = table_path(base, "trade")
+    paths = _stream_paths(spark, "trade_population", source)
+    streams.trade_population_stream(t, streams.read_stream(spark, source, "trade"), paths, DEFAULT_AS_OF)
+    return streams.read_population_table(spark, paths.table)
+
+
+def order_review_stream_dedup(spark: SparkSession, base: str) -> DataFrame:
+    from auditkit.sources.tables import table_path
+    from auditkit.streaming import jobs as streams
+
+    source = table_path(base, "order_review")
+    paths = _stream_paths(spark, "order_review_current", source)
+    streams.order_review_current_stream(streams.read_stream(spark, source, "order_review"), paths)
+    return streams.read_order_table(spark, paths.table)
+
+
+def audit_log_stream_material(spark: SparkSession, base: str) -> DataFrame:
+    from auditkit.sources.tables import table_path
+    from auditkit.streaming import jobs as streams
+
+    source = table_path(base, "audit_log")
+    paths = _stream_paths(spark, "audit_material", source)
+    streams.audit_material_stream(streams.read_stream(spark, source, "audit_log"), paths)
+    return streams.read_audit_table(spark, paths.table)
+
+
+def plan_kyc_current_upsert(spark: SparkSession, base: str) -> DataFrame:
+    from auditkit.sources.tables import table_path
+    from auditkit.streaming import jobs as streams
+
+    source = table_path(base, "plan_kyc")
+    paths = _stream_paths(spark, "plan_kyc_current", source)
+    streams.plan_kyc_current_stream(streams.read_stream(spark, source, "plan_kyc"), paths)
+    return streams.read_plan_kyc_table(spark, paths.table)
