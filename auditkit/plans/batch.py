@@ -16,6 +16,7 @@ from datetime import datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from auditkit.functions.periods import DEFAULT_AS_OF
 from auditkit.operators.scope import Scope, default_requests, individual_requests, resolve_scope
@@ -63,8 +64,9 @@ def batch_outcomes(t: Tables, requests: DataFrame | None = None, as_of: datetime
 
 def requests_fingerprint(requests: DataFrame) -> int:
     """An order-independent fingerprint of a request table, computed on the executors."""
-    row = requests.select(F.sum(F.xxhash64("scope_id", "branch_code", "individual")).alias("h")).first()
-    return int(row["h"] or 0)
+    h = F.pmod(F.xxhash64("scope_id", "branch_code", "individual"), F.lit(2147483647))
+    row = requests.select(F.sum(h).alias("h"), F.count(F.lit(1)).alias("n")).first()
+    return int(row["h"] or 0) * 1000003 + int(row["n"])
 
 
 def run_batch(t: Tables, out_dir: str, requests: DataFrame | None = None, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -86,8 +88,12 @@ def run_batch(t: Tables, out_dir: str, requests: DataFrame | None = None, as_of:
         spark.createDataFrame([(json.dumps(params, sort_keys=True),)], "params string").coalesce(1) \
             .write.mode("overwrite").json(marker)
     written = []
-    for job, (scope, _rows) in jobs.items():
-        stored = spark.read.parquet(f"{out_dir}/{job}")
+    for job, (scope, rows) in jobs.items():
+        # The stored schema is the job's, with the partition column last; given explicitly so an
+        # output with no rows (no files) still reads as an empty table.
+        schema = StructType([f for f in rows.schema.fields if f.name != "scope_id"]
+                            + [f for f in rows.schema.fields if f.name == "scope_id"])
+        stored = spark.read.schema(schema).parquet(f"{out_dir}/{job}")
         accepted = scope.requests.where(F.col("error_code").isNull()).select("scope_id")
         written.append(_outcome(job, scope, stored.join(accepted, "scope_id", "left_semi")))
     outcomes = written[0]

@@ -47,6 +47,7 @@ from auditkit.operators.rules import (
 from auditkit.operators.scope import Scope, default_requests, individual_requests, resolve_scope
 from auditkit.plans import approvals
 from auditkit.plans.population import PopulationOptions, trade_population
+from auditkit.session import materialize
 from auditkit.sources.tables import Tables
 
 
@@ -62,7 +63,7 @@ class SampleSettings:
     rules: RuleBook = field(default=DEFAULT_RULES)
     individual_only: bool = False
     sub_ranks: bool = True
-    new_account_needs_approval: bool = True
+    materialize: bool = True
 
     @property
     def period(self) -> Period:
@@ -89,6 +90,13 @@ def preset(name: str = "default", as_of: datetime = DEFAULT_AS_OF, **overrides)
     return replace(base, **overrides)
 
 
+APPROVED_COLUMNS = (
+    "scope_id", "trade_id", "order_id", "branch_id", "client_id", "plan_id", "plan_code", "plan_setup_at", "rep_id",
+    "rep_code", "trade_watch", "trade_code", "risk_code", "channel", "traded_at", "gross", "age", "horizon_code",
+    "review_id", "source", "approver_branch_id", "approver_user_id", "approver_rep_id", "reviewer_name",
+    "approval_class",
+)
+
 CANDIDATE_COLUMNS = (
     "scope_id", "sample_type", "trade_id", "rep_code", "rule_id", "rank", "sub_rank", "gross",
     "branch_id", "client_id", "plan_id", "order_id", "review_id", "approval_class",
@@ -133,7 +141,20 @@ class TradeSampling:
 
     @cached_property
     def approved(self) -> DataFrame:
-        """Population rows that pass the approval step (all of them when the preset has none)."""
+        """Population rows that pass the approval step (all of them when the preset has none).
+
+        Every later stage (rule matches, new accounts, gates, quotas, reports)
+        reads this table, several times over; with ``materialize`` it is
+        written once to the session's checkpoint folder, so the joins of
+        trades, plans, clients and order versions run once per job and the
+        lineage stops here (an executor lost later does not recompute them).
+        """
+        approved = self._approved().select(*APPROVED_COLUMNS)
+        if self.settings.materialize:
+            return materialize(approved)
+        return approved
+
+    def _approved(self) -> DataFrame:
         if self.settings.orders is None:
             return self.population.select(
                 "*",

@@ -7,7 +7,7 @@ session (``spark.checkpoint.dir``) and only set when the session has none.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -41,3 +41,19 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     spark.sparkContext.setCheckpointDir(fallback)
     spark.conf.set("spark.checkpoint.dir", fallback)
     return fallback
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and return a DataFrame over the written rows.
+
+    The checkpoint folder is the cluster's shared ``spark.checkpoint.dir``;
+    when the session names none, a folder under the session's warehouse
+    directory is used.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.sparkContext.setCheckpointDir(configured)
+    return df.checkpoint(eager=True)

@@ -53,3 +53,8 @@ def diff(spark_rows: list[tuple], duck_rows: list[tuple], limit: int = 5) -> str
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return f"spark={len(spark_rows)} duck={len(duck_rows)} only_spark={only_a} only_duck={only_b}"
+
+
+def same_rows(a, b) -> bool:
+    """Whether two DataFrames hold the same multiset of rows."""
+    return rows_of_spark(a) == rows_of_spark(b.select(*a.columns))
