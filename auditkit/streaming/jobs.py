@@ -90,6 +90,9 @@ def read_stream(spark: SparkSession, source: str, table: str, max_files: int | N
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
+    if any(ch in path for ch in "*?[{"):
+        # A glob already names the files to stream.
+        return True
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -25,10 +25,10 @@ def test_order_versions_survive_restart_and_repeats(spark, data_dir, scratch):
     paths = streams.StreamPaths(os.path.join(scratch, "table"), os.path.join(scratch, "ckpt"))
     reviews = t.order_review
     _split(reviews, os.path.join(src, "a"), 2)
-    streams.order_review_current_stream(streams.read_stream(spark, os.path.join(src, "*"), "order_review", 1), paths)
+    streams.order_review_current_stream(streams.read_stream(spark, os.path.join(src, "*", "*"), "order_review", 1), paths)
     # Later files repeat every row and add nothing new; the restart resumes from the checkpoint.
     _split(reviews, os.path.join(src, "b"), 2)
-    streams.order_review_current_stream(streams.read_stream(spark, os.path.join(src, "*"), "order_review", 1), paths)
+    streams.order_review_current_stream(streams.read_stream(spark, os.path.join(src, "*", "*"), "order_review", 1), paths)
     got = streams.read_order_table(spark, paths.table)
     want = winning_versions(reviews).select(*got.columns)
     assert same_rows(got, want)
@@ -40,7 +40,7 @@ def test_population_stream_equals_batch(spark, data_dir, scratch):
     _split(t.trade, os.path.join(src, "a"), 3)
     _split(t.trade.limit(50), os.path.join(src, "b"), 1)
     paths = streams.StreamPaths(os.path.join(scratch, "pop"), os.path.join(scratch, "ckpt-pop"))
-    stream = streams.read_stream(spark, os.path.join(src, "*"), "trade", 1)
+    stream = streams.read_stream(spark, os.path.join(src, "*", "*"), "trade", 1)
     streams.trade_population_stream(t, stream, paths)
     got = streams.read_population_table(spark, paths.table)
     want = TradeSampling(t, settings=preset("default")).population.select(*got.columns)
