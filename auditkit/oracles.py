@@ -4,6 +4,7 @@ Each query's SQL lives beside its DataFrame code (``*_sql.py`` in
 :mod:`auditkit.plans`); this module only gathers them by job name.
 """
 
+from auditkit.plans import batch_sql as bsql
 from auditkit.plans import directory_sql as dsql
 from auditkit.plans import kyc_sql as ks
 from auditkit.plans import leverage_sql as ls
@@ -57,4 +58,5 @@ ORACLE_SQL: dict[str, str] = {
     "order_version_conflicts": qs.ORDER_VERSION_CONFLICTS_SQL,
     "trades_without_review": qs.TRADES_WITHOUT_REVIEW_SQL,
     "client_rep_mismatch": qs.CLIENT_REP_MISMATCH_SQL,
+    "audit_sample_batch": bsql.AUDIT_SAMPLE_BATCH_SQL,
 }
