@@ -1,7 +1,7 @@
 """Compliance sampling on Spark.
 
 Selects, for any number of branch scopes in one job, the trades, KYC changes
-and leveraged accounts an auditor reviews, and the reference listings behind
+and leveraged accounts an auditor reviews, and the listings behind
 them (trade blotter, approver directory).  Every job is a chain of DataFrame
 operations over the dealer's tables; see the README for the job list.
 """

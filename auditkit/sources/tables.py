@@ -35,7 +35,7 @@ def check_schema(name: str, stored: StructType, declared: StructType) -> None:
 
 
 def _same_type(a, b) -> bool:
-    # Nullability is not part of the contract; compare the shapes only.
+    # Nullability is not checked; compare the types only.
     return a.simpleString() == b.simpleString()
 
 
