@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditkit.llm.mixing import fair_queue, word_count
+from auditkit.llm.packing import pack, token_pieces
+from auditkit.llm.repetition import fails_base, passes, with_measures
+from auditkit.llm.simhash import near_duplicate_groups
 from auditkit.llm.substring_dedup import remove_copied_passages
 from auditkit.llm.words import GAP
 
@@ -17,9 +21,33 @@ def _words(text: str) -> Column:
     return F.filter(F.split(F.coalesce(F.col(text), F.lit("")), GAP), lambda word: word != "")
 
 
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 1, 2, 3, 1, 2, 3 and so on."""
+    queue = fair_queue(_table(spark, folder, "documents"), word_count("text"))
+    return queue.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
 def copied_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-word passages that it copies from earlier ones."""
     documents = _table(spark, folder, "documents").select("doc_id", "text", F.size(_words("text")).cast("long").alias("n_words"))
     left = remove_copied_passages(documents).withColumn("words", _words("text"))
     return left.select("doc_id", "n_words", (F.col("n_words") - F.size("words")).alias("n_removed"),
                        F.sha2(F.array_join("words", " "), 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of each piece of a document in training sequences of 1024 tokens."""
+    return pack(token_pieces(_table(spark, folder, "documents")))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint and the near-duplicate group of each document."""
+    groups = near_duplicate_groups(_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and the verdict of the quality rules for each document."""
+    measured = with_measures(_table(spark, folder, "documents").select("doc_id", "text"), "found")
+    found = F.col("found")
+    return measured.select("doc_id", "found.*", fails_base(found).alias("base_failed"), (~fails_base(found) & passes(found)).alias("kept"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,3 +30,17 @@ def materialized(df: DataFrame) -> DataFrame:
     """``df`` computed once and stored in the shared folder, so that later steps and lost executors start from there."""
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet to a new folder in the shared one, and read back.
+
+    Takes less room than a checkpoint and lets later steps read single columns.
+    The folder goes when the application ends.
+    """
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/{uuid.uuid4()}"
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    df.write.parquet(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+    return spark.read.parquet(path)
