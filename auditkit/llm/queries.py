@@ -29,10 +29,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def copied_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-word passages that it copies from earlier ones."""
-    documents = _table(spark, folder, "documents").select("doc_id", "text", F.size(_words("text")).cast("long").alias("n_words"))
-    left = remove_copied_passages(documents).withColumn("words", _words("text"))
-    return left.select("doc_id", "n_words", (F.col("n_words") - F.size("words")).alias("n_removed"),
-                       F.sha2(F.array_join("words", " "), 256).alias("kept_sha256"))
+    left = remove_copied_passages(_table(spark, folder, "documents").select("doc_id", "text"), into="kept")
+    left = left.select("doc_id", word_count("text").alias("n_words"), _words("kept").alias("kept"))
+    return left.select("doc_id", "n_words", (F.col("n_words") - F.size("kept")).alias("n_removed"),
+                       F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,60 +21,22 @@ before the shuffle and in joins whose large partitions it splits.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from auditkit.llm.columns import free_name
-from auditkit.llm.regions import find_regions, sequence_hashes
-from auditkit.llm.storage import materialized
-from auditkit.llm.words import WORD, find_words, text_slices
+from auditkit.llm.passages import block_windows, repeated_blocks, word_tokens
+from auditkit.llm.words import WORD
 
 WIDTH = 50
 GRAM = 20
 
 
-def _blocks(width: int, gram: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, texts in text_slices(batch.column("text")):
-                words = find_words(texts)
-                found = find_regions(words.values(), words.bounds, width, gram)
-                yield pa.record_batch({
-                    "doc_id": batch.column("doc_id").take(pa.array(found.document + first)),
-                    "start": pa.array(found.start - words.bounds[found.document], pa.int32()),
-                    "windows": pa.array(found.windows, pa.int32()),
-                    "key": pa.array(found.key), "content": pa.array(found.content)})
-    return run
-
-
-def _windows(width: int):
-    """Hashes of the windows that ``asked`` names: (first window, number of windows) pairs of each text."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, texts in text_slices(batch.column("text")):
-                words = find_words(texts)
-                hashes = sequence_hashes(words.values(), width).view(np.int64)
-                asked = batch.column("asked").slice(first, len(texts))
-                pairs = asked.flatten()
-                text = np.repeat(np.arange(len(texts)), asked.value_lengths().to_numpy(zero_copy_only=False))
-                count = pairs.field("windows").to_numpy(zero_copy_only=False).astype(np.int64)
-                start = np.repeat(pairs.field("start").to_numpy(zero_copy_only=False), count)
-                start = start + np.arange(len(start)) - np.repeat(np.cumsum(count) - count, count)
-                text = np.repeat(text, count)
-                yield pa.record_batch({
-                    "doc_id": batch.column("doc_id").take(pa.array(text + first)),
-                    "start": pa.array(start, pa.int32()),
-                    "window": pa.array(hashes[words.bounds[text] + start])})
-    return run
-
-
 def copied_factors(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    width: int = WIDTH, gram: int = GRAM) -> DataFrame:
     """Every passage of ``width`` words or more that a document shares with one of a smaller id.
@@ -85,12 +47,7 @@ def copied_factors(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     are no copies of each other.
     """
     texts = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    index = texts.mapInArrow(_blocks(width, gram),
-                             f"doc_id {id_type}, start int, windows int, key long, content long")
-    repeated = index.groupBy("key").count().where("count > 1").select("key")
-    index = materialized(index.join(repeated, "key", "left_semi"))
-
+    index = repeated_blocks(texts, word_tokens, width, gram)
     sources = index.groupBy("key", "content").agg(F.min(F.struct("doc_id", "start")).alias("source"))
     varied = sources.groupBy("key").count().where("count > 1").select("key", F.lit(True).alias("varied"))
     parsed = index.join(sources.join(varied, "key", "left"), ["key", "content"])
@@ -98,10 +55,7 @@ def copied_factors(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                F.col("source.start").alias("source_start"))
     copies = parsed.where("source.doc_id < doc_id").select(*columns)
 
-    borders = parsed.where("source.doc_id = doc_id and varied").groupBy("doc_id").agg(
-        F.collect_set(F.struct("start", "windows")).alias("asked"))
-    windows = materialized(texts.join(borders, "doc_id").mapInArrow(
-        _windows(width), f"doc_id {id_type}, start int, window long"))
+    windows = block_windows(texts, parsed.where("source.doc_id = doc_id and varied"), word_tokens, width)
     first = windows.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("source"), F.max("doc_id").alias("last"))
     first = first.where("source.doc_id < last").drop("last")
     at_borders = windows.join(first, "window").where("source.doc_id < doc_id").select(
@@ -132,17 +86,22 @@ def _without(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
 
 
 def remove_copied_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           width: int = WIDTH, gram: int = GRAM) -> DataFrame:
+                           width: int = WIDTH, gram: int = GRAM, into: str | None = None) -> DataFrame:
     """``documents`` without the passages that they copy from documents with a smaller id.
 
-    All rows and columns stay.  A text that loses words has the rest joined by
-    single spaces; all other texts, null and empty ones too, stay as they are.
-    Ids should be unique; rows without one are not compared.
+    All rows and columns stay; the new text replaces the old one, or goes to the
+    column ``into``.  A text that loses words has the rest joined by single
+    spaces; all other texts, null and empty ones too, stay as they are.  Ids
+    should be unique; rows without one are not compared.
     """
     spans = copied_factors(documents, id_col, text_col, width, gram)
     spans = spans.withColumn("end", F.expr("start + length")).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "end")).alias("spans"))
     key, starts, ends = (free_name(documents, c) for c in ("copied_id", "copied_starts", "copied_ends"))
     spans = spans.select(F.col("doc_id").alias(key), F.col("spans.start").alias(starts), F.col("spans.end").alias(ends))
-    joined = documents.join(spans, F.col(id_col) == F.col(key), "left")
-    return joined.withColumn(text_col, _without(text_col, starts, ends)).select(*documents.columns)
+    # With the same filter as in the comparison, Spark can use one shuffle of the texts for both.
+    joined = documents.where(F.col(id_col).isNotNull()).join(spans, F.col(id_col) == F.col(key), "left")
+    target = into or text_col
+    columns = [*documents.columns, *([into] if into else [])]
+    shortened = joined.withColumn(target, _without(text_col, starts, ends)).select(*columns)
+    return shortened.union(documents.where(F.col(id_col).isNull()).withColumn(target, F.col(text_col)).select(*columns))
