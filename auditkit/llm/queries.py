@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditkit.llm.embedding_dedup import near_duplicate_vectors
+from auditkit.llm.lm_scoring import cross_entropy_difference, marked
 from auditkit.llm.mixing import fair_queue, word_count
 from auditkit.llm.packing import pack, token_pieces
 from auditkit.llm.repetition import fails_base, passes, with_measures
 from auditkit.llm.simhash import near_duplicate_groups
+from auditkit.llm.storage import shared_folder
 from auditkit.llm.substring_dedup import remove_copied_passages
+from auditkit.llm.suffix_dedup import without_repeats
+from auditkit.llm.token_counts import commit, deleted, inserted, token_count, totals
+from auditkit.llm.token_files import read_token_files, write_token_files
 from auditkit.llm.words import GAP
 
 
@@ -27,6 +35,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return queue.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document resembles those labelled as good, against the whole corpus."""
+    documents, good = marked(_table(spark, folder, "documents"), _table(spark, folder, "labels"), "quality = 1")
+    return cross_entropy_difference(documents, good)
+
+
 def copied_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-word passages that it copies from earlier ones."""
     left = remove_copied_passages(_table(spark, folder, "documents").select("doc_id", "text"), into="kept")
@@ -35,6 +49,13 @@ def copied_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
                        F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"))
 
 
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of each document's ids, read back from token files of the whole corpus."""
+    files = f"{shared_folder(spark)}/{uuid.uuid4()}"
+    write_token_files(_table(spark, folder, "documents"), files)
+    return read_token_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each piece of a document in training sequences of 1024 tokens."""
     return pack(token_pieces(_table(spark, folder, "documents")))
@@ -51,3 +72,25 @@ def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
     measured = with_measures(_table(spark, folder, "documents").select("doc_id", "text"), "found")
     found = F.col("found")
     return measured.select("doc_id", "found.*", fails_base(found).alias("base_failed"), (~fails_base(found) & passes(found)).alias("kept"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of each vector among those with its label."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def repeated_substrings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that occur earlier in the corpus."""
+    left = without_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return left.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                       "left.n_removed", "left.n_spans", F.sha2("left.kept", 256).alias("kept_sha256"))
+
+
+def corpus_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer, after toxic documents were withdrawn from the rollup."""
+    documents = _table(spark, folder, "documents").withColumn("tokenizer_version", F.lit("byte_bpe_50k"))
+    toxic = documents.join(_table(spark, folder, "labels").where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
+    rollup = f"{shared_folder(spark)}/{uuid.uuid4()}"
+    commit(inserted(documents.withColumn("n_tokens", token_count("text"))), rollup, 0)
+    commit(deleted(toxic.withColumn("n_tokens", token_count("text"))), rollup, 1)
+    return totals(spark, rollup)
