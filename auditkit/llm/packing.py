@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditkit.llm.storage import materialized
-from auditkit.llm.tokens import default_tokenizer, encoder
+from auditkit.llm.tokens import SLICE, default_tokenizer, encoder
 from auditkit.llm.words import text_slices
 
 CAPACITY = 1024
@@ -37,7 +37,7 @@ def _pieces(tokenizer: str | None, capacity: int, end_id: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(tokenizer or default_tokenizer())
         for batch in batches:
-            for first, texts in text_slices(batch.column("text"), 1 << 23):
+            for first, texts in text_slices(batch.column("text"), SLICE):
                 ids, bounds = coder.encode(texts)
                 document, piece, start, parts = [], [], [], []
                 for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from auditkit.llm.tokens import default_tokenizer, encoder
+from auditkit.llm.tokens import SLICE, default_tokenizer, encoder
 from auditkit.llm.words import text_slices
 
 KEYS = ("source", "lang", "tokenizer_version")
@@ -30,7 +30,7 @@ def token_count(text: str | Column, tokenizer: str | None = None) -> Column:
     @F.arrow_udf(LongType())
     def count(texts: pa.Array) -> pa.Array:
         coder = encoder(tokenizer or default_tokenizer())
-        parts = [np.diff(coder.encode(part)[1]) for _, part in text_slices(texts, 1 << 23)]
+        parts = [np.diff(coder.encode(part)[1]) for _, part in text_slices(texts, SLICE)]
         return pa.array(np.concatenate(parts or [np.zeros(0)]).astype(np.int64))
     return count(text)
 

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditkit.llm.storage import materialized
-from auditkit.llm.tokens import default_tokenizer, encoder
+from auditkit.llm.tokens import SLICE, default_tokenizer, encoder
 from auditkit.llm.words import text_slices
 
 END_ID = 0
@@ -82,7 +82,7 @@ def _writer(folder: str, tokenizer: str | None, width: int, end_id: int):
         def write(out) -> None:
             position = 0
             for batch in batches:
-                for first, texts in text_slices(batch.column("text"), 1 << 23):
+                for first, texts in text_slices(batch.column("text"), SLICE):
                     rows = list(_serialized(texts, tokenizer or default_tokenizer(), width, end_id))
                     frames = [coder.compress(r) for r in rows]
                     sizes = np.array([len(f) for f in frames])

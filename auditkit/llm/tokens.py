@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from auditkit.llm.words import text_bytes
 
 #: Distinct cuts that a task remembers before it starts anew.
 REMEMBERED = 2_000_000
+#: Bytes of text to encode at a time, and cuts to give to the tokenizer at once; both bound a task's memory.
+SLICE, CUTS = 1 << 21, 20_000
 
 _GAP, _LETTER, _PUNCTUATION = np.zeros((3, 256), bool)
 _GAP[[0x20, *range(0x09, 0x0E)]] = True
@@ -47,10 +50,13 @@ class TokenEncoder:
         self.pool = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, cuts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(cuts, add_special_tokens=False)]
-        count = np.fromiter(map(len, found), np.int64, len(found))
+        count, ids = np.zeros(len(cuts), np.int64), [self.pool]
+        for i in range(0, len(cuts), CUTS):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(cuts[i : i + CUTS], add_special_tokens=False)]
+            count[i : i + CUTS] = [len(f) for f in found]
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
         place = len(self.pool) + np.cumsum(count) - count
-        self.pool = np.concatenate([self.pool, np.fromiter((i for ids in found for i in ids), np.uint32, int(count.sum()))])
+        self.pool = np.concatenate(ids)
         known = np.concatenate([self.known, hashes])
         order = np.argsort(known, kind="stable")  # merges two sorted runs
         self.known = known[order]
