@@ -109,7 +109,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     once each.  Reruns over the same stored pieces agree.
     """
     order = [F.col("length").desc(), *(F.col(c) for c in pieces.columns if c in ("doc_id", "piece"))]
-    ordered = materialized(pieces.repartitionByRange(*order).sortWithinPartitions(*order))
+    # Stored first: a range sort reads its input twice, and tokenizing is dear.
+    ordered = materialized(materialized(pieces).repartitionByRange(*order).sortWithinPartitions(*order))
     place = F.monotonically_increasing_id()  # the partition, then 33 bits that count its rows
     ordered = ordered.withColumn("part", F.shiftright(place, 33)).withColumn("rank", place.bitwiseAND((1 << 33) - 1))
     sizes = sorted(ordered.groupBy("part").count().collect())
