@@ -214,4 +214,4 @@ def restrict_to_scope(df: DataFrame, members: DataFrame, on: str = "branch_id")
     The member table has one row per (request, branch) and is joined as a broadcast.
     """
     m = members.select("scope_id", F.col("branch_id").alias("_member_branch_id"))
-    return df.join(F.broadcast(m), F.col(on) == F.col("_member_branch_id")).drop("_member_branch_id")
+    return df.join(m, F.col(on) == F.col("_member_branch_id")).drop("_member_branch_id")

@@ -45,7 +45,7 @@ def version_order() -> list[Column]:
 def _with_member(orders: DataFrame, member_keys: DataFrame) -> DataFrame:
     """Attach (scope_id, member branch) to versions whose branch code is a member's code."""
     m = member_keys.select("scope_id", F.col("branch_id").alias("order_branch_id"), "member_key")
-    return orders.join(F.broadcast(m), code_key("branch_code") == F.col("member_key")).drop("member_key")
+    return orders.join(m, code_key("branch_code") == F.col("member_key")).drop("member_key")
 
 
 def order_dedup(order_review: DataFrame, member_keys: DataFrame, period: Period) -> DataFrame:
@@ -93,7 +93,7 @@ def approver_scope(branch: DataFrame, app_user: DataFrame, members: DataFrame) -
         "branch_id", "branch_code", "user_id", "user_name", F.coalesce(F.col("rep_id"), F.lit(0)).alias("rep_id")
     ).distinct()
     m = members.select("scope_id", "branch_id")
-    return grants.join(F.broadcast(m), "branch_id").select(
+    return grants.join(m, "branch_id").select(
         "scope_id", "branch_id", "branch_code", "user_id", "user_name", "rep_id"
     )
 
@@ -125,7 +125,7 @@ def _grant_match(reviewed: DataFrame, grants: DataFrame) -> DataFrame:
     )
     primary = F.col("tier1_user_id").isNotNull() & (F.col("tier1_primary") == 1)
     out = reviewed.join(
-        F.broadcast(exact),
+        exact,
         primary
         & (F.col("scope_id") == F.col("_e_scope"))
         & (F.col("order_branch_id") == F.col("_e_branch"))
@@ -133,7 +133,7 @@ def _grant_match(reviewed: DataFrame, grants: DataFrame) -> DataFrame:
         & (F.col("rep_id") == F.col("_e_rep")),
         "left",
     ).join(
-        F.broadcast(anyrep),
+        anyrep,
         primary
         & (F.col("scope_id") == F.col("_z_scope"))
         & (F.col("order_branch_id") == F.col("_z_branch"))

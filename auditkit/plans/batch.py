@@ -1,32 +1,32 @@
 """Running the trade, KYC and leveraged samples for a table of requests.
 
 :func:`batch_outcomes` says, per (job, request), whether the request ran and
-how many rows it produced.  :func:`run_batch` also writes each job's rows to
-its own table partitioned by ``scope_id``; it is resumable: a job whose
-output was completed with the same parameters is not written again, and each
-write replaces only its scopes' partitions, so a rerun after a stop never
-duplicates rows.
+how many rows it produced.  :func:`run_batch` also writes each job's rows, in
+report order, to a folder of that run.
 """
 
 from __future__ import annotations
 
-import json
 from datetime import datetime
+from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from auditkit.functions.periods import DEFAULT_AS_OF
 from auditkit.operators.scope import Scope, default_requests, individual_requests, resolve_scope
 from auditkit.plans.kyc import KycSampling, KycSettings
 from auditkit.plans.leverage import leveraged_plans
 from auditkit.plans.trade_sample import TradeSampling, preset
-from auditkit.sources.sinks import write_table
+from auditkit.sources.sinks import exists, folders, write_table
 from auditkit.sources.tables import Tables
 
-JOBS = ("trade_sample", "kyc_change_sample", "leveraged_plans")
+#: The jobs of a batch and the order of their written rows.
+ORDER = {
+    "trade_sample": ("scope_id", "sample_type", "rep_code", "sample_sequence"),
+    "kyc_change_sample": ("scope_id", "rep_code", "sample_sequence", "audit_id", "field"),
+    "leveraged_plans": ("scope_id", "branch_code", "rep_code", "plan_id"),
+}
 
 
 def _jobs(t: Tables, requests: DataFrame, as_of: datetime) -> dict[str, tuple[Scope, DataFrame]]:
@@ -69,44 +69,29 @@ def requests_fingerprint(requests: DataFrame) -> int:
     return int(row["h"] or 0) * 1000003 + int(row["n"])
 
 
+def last_run(spark: SparkSession, out_dir: str) -> str | None:
+    """The folder of the newest finished run in ``out_dir``."""
+    done = [run for run in folders(spark, out_dir) if exists(spark, f"{out_dir}/{run}/outcomes")]
+    return f"{out_dir}/{done[-1]}" if done else None
+
+
 def run_batch(t: Tables, out_dir: str, requests: DataFrame | None = None, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Write every job's rows under ``out_dir/<job>`` and the outcomes under ``out_dir/outcomes``.
+    """Write every job's rows to a new run folder in ``out_dir``, and the outcomes, which are returned.
 
-    A small marker table per job records the parameters of its completed
-    write; a rerun with the same parameters skips completed jobs, so a batch
-    stopped midway resumes where it stopped.
+    A run that was stopped is taken up again when the date and the requests are
+    the same: its complete tables stay, the others follow.  A finished run is
+    never changed; the next one reads the input tables anew.
     """
     reqs = requests if requests is not None else default_requests(t.branch_office)
     spark = t.spark
-    params = {"as_of": as_of.isoformat(), "requests": requests_fingerprint(reqs)}
-    jobs = _jobs(t, reqs, as_of)
-    for job, (_scope, rows) in jobs.items():
-        marker = f"{out_dir}/_done/{job}"
-        if _read_marker(spark, marker) == params:
-            continue
-        write_table(rows, f"{out_dir}/{job}", partition_by=("scope_id",))
-        spark.createDataFrame([(json.dumps(params, sort_keys=True),)], "params string").coalesce(1) \
-            .write.mode("overwrite").json(marker)
-    written = []
-    for job, (scope, rows) in jobs.items():
-        # The stored schema is the job's, with the partition column last; given explicitly so an
-        # output with no rows (no files) still reads as an empty table.
-        schema = StructType([f for f in rows.schema.fields if f.name != "scope_id"]
-                            + [f for f in rows.schema.fields if f.name == "scope_id"])
-        stored = spark.read.schema(schema).parquet(f"{out_dir}/{job}")
-        accepted = scope.requests.where(F.col("error_code").isNull()).select("scope_id")
-        written.append(_outcome(job, scope, stored.join(accepted, "scope_id", "left_semi")))
-    outcomes = written[0]
-    for w in written[1:]:
-        outcomes = outcomes.unionByName(w)
-    outcomes.write.mode("overwrite").parquet(f"{out_dir}/outcomes")
-    return spark.read.parquet(f"{out_dir}/outcomes")
-
-
-def _read_marker(spark, path: str):
-    try:
-        row = spark.read.schema("params string").json(path).first()
-    except AnalysisException:
-        # No marker: the job has not completed with any parameters yet.
-        return None
-    return json.loads(row["params"]) if row is not None else None
+    settings = f"{as_of:%Y%m%dT%H%M%S}-{requests_fingerprint(reqs)}"
+    earlier = folders(spark, out_dir)
+    stopped = [run for run in earlier if run.endswith(settings) and not exists(spark, f"{out_dir}/{run}/outcomes")]
+    run = f"{out_dir}/{stopped[-1] if stopped else f'run-{len(earlier):06d}-{settings}'}"
+    outcomes = []
+    for job, (scope, rows) in _jobs(t, reqs, as_of).items():
+        if not exists(spark, f"{run}/{job}"):
+            write_table(rows.join(scope.stamp(), "scope_id") if job == "trade_sample" else rows, f"{run}/{job}", ORDER[job])
+        outcomes.append(_outcome(job, scope, spark.read.parquet(f"{run}/{job}")))
+    write_table(reduce(DataFrame.unionByName, outcomes), f"{run}/outcomes", ("job", "scope_id"))
+    return spark.read.parquet(f"{run}/outcomes")

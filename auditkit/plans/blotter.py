@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from auditkit.functions import people
 from auditkit.functions.periods import DEFAULT_AS_OF
 from auditkit.operators import lookups
+from auditkit.operators.rules import POPULATION_CODES_13
 from auditkit.operators.scope import default_requests, resolve_scope
 from auditkit.plans.population import PopulationOptions, trade_population
 from auditkit.plans.profiles import with_client_kyc_labels
@@ -33,7 +34,7 @@ def trade_blotter(t: Tables, requests: DataFrame | None = None, as_of: datetime
     """One row per (scope_id, trade_id) of the twelve-month blotter population, with detail."""
     reqs = requests if requests is not None else default_requests(t.branch_office)
     scope = resolve_scope(reqs, t.branch_office)
-    pop = trade_population(t, scope.members, PopulationOptions.rolling(as_of, codes=13, waiver=False))
+    pop = trade_population(t, scope.members, PopulationOptions.rolling(as_of, codes=POPULATION_CODES_13, waiver=False))
 
     out = lookups.attach(pop, t.code_label, "trade_code", "_tc", F.col("trade_code"))
     out = lookups.attach(out, t.code_label, "risk", "_rk", F.col("risk_code"))

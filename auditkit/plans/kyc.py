@@ -112,7 +112,7 @@ class KycSampling:
             F.col("setup_at").alias("client_setup_at"),
         )
         members = self.scope.members.select("scope_id", F.col("branch_id").alias("_mb"))
-        clients = clients.join(F.broadcast(members), F.col("branch_id") == F.col("_mb")).drop("_mb")
+        clients = clients.join(members, F.col("branch_id") == F.col("_mb")).drop("_mb")
         rows = audit.join(clients, F.col("client_id") == F.col("_cid")).drop("_cid")
         # Repeated audit rows (equal in every column) count once.
         rows = rows.dropDuplicates([*self.t.audit_log.columns, "scope_id"])

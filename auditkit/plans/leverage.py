@@ -45,8 +45,7 @@ _LOAN_RENAME = {
 
 def latest_balances(plan_balance: DataFrame) -> DataFrame:
     """Balances at the table-wide latest balance date."""
-    latest = plan_balance.agg(F.max("balance_date").alias("_latest"))
-    return plan_balance.join(F.broadcast(latest), F.col("balance_date") == F.col("_latest")).drop("_latest")
+    return plan_balance.where(F.col("balance_date") == plan_balance.agg(F.max("balance_date")).scalar())
 
 
 def leveraged_plans(t: Tables, scope: Scope, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -54,7 +53,7 @@ def leveraged_plans(t: Tables, scope: Scope, as_of: datetime = DEFAULT_AS_OF) ->
     since = datetime(as_of.year, 1, 1)
     balances = latest_balances(t.plan_balance)
     members = scope.members.select("scope_id", F.col("branch_id").alias("_mb"))
-    balances = balances.join(F.broadcast(members), F.col("branch_id") == F.col("_mb")).drop("_mb")
+    balances = balances.join(members, F.col("branch_id") == F.col("_mb")).drop("_mb")
 
     plans = t.account_plan.where(
         (code_key("status") == "A")
@@ -76,7 +75,7 @@ def leveraged_plans(t: Tables, scope: Scope, as_of: datetime = DEFAULT_AS_OF) ->
     )
     rows = rows.join(F.broadcast(reps), F.col("rep_id") == F.col("_rid"), "left").drop("_rid")
     codes = scope.members.select(F.col("scope_id").alias("_sid"), F.col("branch_id").alias("_bid"), "branch_code")
-    rows = rows.join(F.broadcast(codes), (F.col("scope_id") == F.col("_sid")) & (F.col("branch_id") == F.col("_bid")))
+    rows = rows.join(codes, (F.col("scope_id") == F.col("_sid")) & (F.col("branch_id") == F.col("_bid")))
 
     loans = explode_or_keep(rows.drop("_sid", "_bid"), "collateral", LOAN_FIELDS, prefix="_loan_")
     out = loans

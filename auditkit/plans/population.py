@@ -26,7 +26,7 @@ from auditkit.functions import people
 from auditkit.functions.codes import code_key, number_key
 from auditkit.functions.periods import DEFAULT_AS_OF, Period
 from auditkit.operators import lookups
-from auditkit.operators.rules import POPULATION_CODES, POPULATION_CODES_13
+from auditkit.operators.rules import POPULATION_CODES
 from auditkit.operators.scope import restrict_to_scope
 from auditkit.plans.profiles import latest_plan_kyc
 from auditkit.sources.tables import Tables
@@ -46,15 +46,18 @@ class PopulationOptions:
     waiver: bool = True
     exclude_advisor_owned: bool = True
 
+    def __post_init__(self):
+        if not isinstance(self.codes, tuple) or not self.codes:
+            raise ValueError(f"codes must be a tuple of trade codes, not {self.codes!r}")
+
     @classmethod
     def year_to_date(cls, as_of: datetime = DEFAULT_AS_OF, **kw) -> PopulationOptions:
         return cls(Period.year_to_date(as_of), **kw)
 
     @classmethod
-    def rolling(cls, as_of: datetime = DEFAULT_AS_OF, codes: int = 16, waiver: bool = True,
+    def rolling(cls, as_of: datetime = DEFAULT_AS_OF, codes: tuple[int, ...] = POPULATION_CODES, waiver: bool = True,
                 exclude_advisor_owned: bool = False) -> PopulationOptions:
-        chosen = POPULATION_CODES if codes == 16 else POPULATION_CODES_13
-        return cls(Period.trailing_months(as_of, 12), chosen, waiver, exclude_advisor_owned)
+        return cls(Period.trailing_months(as_of, 12), codes, waiver, exclude_advisor_owned)
 
 
 POPULATION_COLUMNS = (

@@ -38,6 +38,8 @@ from auditkit.operators.rules import (
     DEFAULT_RULES,
     NEW_ACCOUNT,
     NEW_ACCOUNT_RULE_ID,
+    POPULATION_CODES,
+    POPULATION_CODES_13,
     ROLLING_RULES,
     SUPERVISION,
     RuleBook,
@@ -57,7 +59,7 @@ class SampleSettings:
 
     as_of: datetime = DEFAULT_AS_OF
     rolling: bool = False
-    population_codes: int = 16
+    population_codes: tuple[int, ...] = POPULATION_CODES
     exclude_advisor_owned: bool = True
     orders: str | None = "after_filter"  # "after_filter", "before_filter" or None (no approval step)
     rules: RuleBook = field(default=DEFAULT_RULES)
@@ -72,7 +74,7 @@ class SampleSettings:
     @property
     def population(self) -> PopulationOptions:
         return PopulationOptions.rolling(self.as_of, self.population_codes, True, self.exclude_advisor_owned) \
-            if self.rolling else PopulationOptions.year_to_date(self.as_of, exclude_advisor_owned=self.exclude_advisor_owned)
+            if self.rolling else PopulationOptions.year_to_date(self.as_of, codes=self.population_codes, exclude_advisor_owned=self.exclude_advisor_owned)
 
 
 def preset(name: str = "default", as_of: datetime = DEFAULT_AS_OF, **overrides) -> SampleSettings:
@@ -83,7 +85,7 @@ def preset(name: str = "default", as_of: datetime = DEFAULT_AS_OF, **overrides)
         base = SampleSettings(as_of=as_of, rolling=True, exclude_advisor_owned=False, orders="before_filter",
                               rules=ROLLING_RULES)
     elif name == "basic":
-        base = SampleSettings(as_of=as_of, rolling=True, population_codes=13, exclude_advisor_owned=False,
+        base = SampleSettings(as_of=as_of, rolling=True, population_codes=POPULATION_CODES_13, exclude_advisor_owned=False,
                               orders=None, rules=BASIC_RULES, individual_only=True, sub_ranks=False)
     else:
         raise ValueError(f"unknown preset {name!r}")
@@ -296,11 +298,16 @@ class TradeSampling:
 
     def quota_report(self) -> DataFrame:
         """Per scope, sample type and rep: candidates, selected, quota and gate result."""
-        return self.ranked_population.groupBy("scope_id", "sample_type", "rep_code").agg(
-            F.count("*").alias("candidates"),
-            F.count(F.when(F.col("selected"), 1)).alias("selected"),
-            F.first("quota").alias("quota"),
-            F.first("gate_passed").alias("gate_passed"),
+        counts = self.candidates.groupBy("scope_id", "sample_type", "rep_code").agg(F.count("*").alias("candidates"))
+        gates = self.gates.select("scope_id", "sample_type", F.col("passed").alias("gate_passed"))
+        quota = self.settings.rules.quota_column(F.col("sample_type"))
+        counts = counts.join(gates, ["scope_id", "sample_type"], "left").withColumn(
+            "gate_passed", F.coalesce(F.col("gate_passed"), F.lit(False))
+        )
+        selected = F.when(F.col("gate_passed"), F.least(F.col("candidates"), quota.cast("bigint"))).otherwise(F.lit(0))
+        return counts.select(
+            "scope_id", "sample_type", "rep_code", "candidates", selected.cast("bigint").alias("selected"),
+            quota.alias("quota"), "gate_passed",
         )
 
     def approval_coverage(self) -> DataFrame:

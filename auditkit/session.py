@@ -7,6 +7,8 @@ session (``spark.checkpoint.dir``) and only set when the session has none.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
@@ -31,29 +33,21 @@ def build_session(master: str | None = None, app_name: str = "auditkit", shuffle
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The session's checkpoint folder; ``fallback`` is set only when none is configured."""
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    if fallback is None:
-        raise RuntimeError("spark.checkpoint.dir is not set")
-    spark.sparkContext.setCheckpointDir(fallback)
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    return fallback
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's ``spark.checkpoint.dir``, a folder that all machines share.
 
+    Where it is unset, a session that runs in one process gets a new temporary
+    folder; on a cluster there is none.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and context.master.startswith("local") and not context.master.startswith("local-cluster"):
+        folder = tempfile.mkdtemp(prefix="auditkit-")
+    if folder and not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and return a DataFrame over the written rows.
 
-    The checkpoint folder is the cluster's shared ``spark.checkpoint.dir``;
-    when the session names none, a folder under the session's warehouse
-    directory is used.
-    """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.sparkContext.setCheckpointDir(configured)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` stored in the session's checkpoint folder; without such a folder ``df`` itself, which stays lazy."""
+    return df.checkpoint(eager=True) if checkpoint_dir(df.sparkSession) else df

@@ -1,35 +1,44 @@
 """Writing job outputs.
 
-Outputs are Parquet tables partitioned by ``scope_id``.  Writes use dynamic
-partition overwrite: a rerun with the same requests replaces exactly the
-partitions of those scopes and never appends, and other scopes' partitions
-are left alone.  Spark's commit protocol makes each write all-or-nothing, so
-a job lost midway leaves the previous version in place.
+A result is written once, to a folder of its own.  It is written aside and
+renamed when complete, so a folder with its final name always holds a whole
+result, and a job lost midway leaves nothing that could be mistaken for one.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ("scope_id",),
-                order_by: Sequence[str] | None = None, range_partition: bool = False) -> None:
-    """Write ``df`` to ``path``, replacing only the partitions it carries.
+def _path(spark: SparkSession, path: str):
+    """``path`` for Hadoop, and the file system that it is on."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    ``order_by`` sorts rows within each output file; with ``range_partition``
-    the rows are first range-partitioned on the same keys so the files are in
-    global order (use it only for small outputs such as samples).
-    """
-    out = df
+
+def exists(spark: SparkSession, path: str) -> bool:
+    target, files = _path(spark, path)
+    return files.exists(target)
+
+
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, none if it does not exist."""
+    target, files = _path(spark, path)
+    return sorted(f.getPath().getName() for f in files.listStatus(target) if f.isDirectory()) if files.exists(target) else []
+
+
+def write_table(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
+    """Write ``df`` to the new folder ``path``; its files are in the order of ``order_by``, each and together."""
+    spark = df.sparkSession
+    target, files = _path(spark, path)
+    if files.exists(target):
+        raise FileExistsError(path)
     if order_by:
-        if range_partition:
-            out = out.repartitionByRange(*order_by)
-        out = out.sortWithinPartitions(*order_by)
-    elif partition_by:
-        out = out.sortWithinPartitions(*partition_by)
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    aside = f"{path}-unfinished-{uuid.uuid4()}"
+    df.write.parquet(aside)
+    if not files.rename(_path(spark, aside)[0], target):
+        raise OSError(f"{path} could not be put in place")

@@ -80,8 +80,7 @@ def stream_folder(spark: SparkSession, job: str, source: str) -> str:
 
 
 def _root(spark: SparkSession) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return checkpoint_dir(spark, f"{warehouse.rstrip('/')}/_checkpoints").rstrip("/")
+    folder = checkpoint_dir(spark)
+    if not folder:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return folder.rstrip("/")
