@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditkit.llm.columns import free_name
 from auditkit.llm.words import text_bytes, text_slices
 
 SEQUENCES = 1 << 24
@@ -44,25 +43,21 @@ def _sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, SEQUENCES), np.int32)
+    counts = np.zeros(SEQUENCES, np.int64)
     for batch in batches:
-        for first, texts in text_slices(batch.column("text")):
-            sequences, text = _sequences(texts)
-            wanted = batch.column("wanted").slice(first, len(texts)).to_numpy(zero_copy_only=False)[text]
-            for row, chosen in enumerate((sequences, sequences[wanted])):
-                found, times = np.unique(chosen, return_counts=True)
-                counts[row, found] += times.astype(np.int32)
-    found = np.flatnonzero(counts[0])
+        for _, texts in text_slices(batch.column("text")):
+            found, times = np.unique(_sequences(texts)[0], return_counts=True)
+            counts[found] += times
+    found = np.flatnonzero(counts)
     for i in range(0, len(found), 100_000):
         part = found[i : i + 100_000]
-        yield pa.record_batch({"sequence": pa.array(part, pa.int32()), "background": pa.array(counts[0, part], pa.int64()), "target": pa.array(counts[1, part], pa.int64())})
+        yield pa.record_batch({"sequence": pa.array(part, pa.int32()), "times": pa.array(counts[part])})
 
 
-def sequence_counts(documents: DataFrame, wanted: str, text_col: str = "text") -> DataFrame:
-    """How often each three-byte sequence occurs: sequence, background (all documents), target (where ``wanted``)."""
-    rows = documents.select(F.col(text_col).alias("text"), F.coalesce(F.col(wanted), F.lit(False)).alias("wanted"))
-    counts = rows.mapInArrow(_counted, "sequence int, background long, target long")
-    return counts.groupBy("sequence").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
+def sequence_counts(documents: DataFrame, name: str, text_col: str = "text") -> DataFrame:
+    """How often each three-byte sequence occurs in all texts: sequence, and the count in the column ``name``."""
+    counts = documents.select(F.col(text_col).alias("text")).mapInArrow(_counted, f"sequence int, {name} long")
+    return counts.groupBy("sequence").agg(F.sum(name).alias(name))
 
 
 def losses(sequences: np.ndarray, counts: np.ndarray, smoothing: float = SMOOTHING) -> np.ndarray:
@@ -76,14 +71,15 @@ def losses(sequences: np.ndarray, counts: np.ndarray, smoothing: float = SMOOTHI
     return -np.log((counts + smoothing * two[pair]) / (contexts[before] + smoothing))
 
 
-def cross_entropy_difference(documents: DataFrame, wanted: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row for each document: doc_id, n_tokens, target_loss, background_loss, score.
+def cross_entropy_difference(documents: DataFrame, targets: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row for each of ``documents``: doc_id, n_tokens, target_loss, background_loss, score.
 
-    ``wanted``: a boolean column, null for false.  The means are null for a text
-    of fewer than three bytes, which has no token to predict.
+    ``targets`` holds the wanted texts, in or outside ``documents``.  The means
+    are null for a text of fewer than three bytes, which has no token to predict.
     """
     spark = documents.sparkSession
-    table = sequence_counts(documents, wanted, text_col).toPandas()
+    counts = sequence_counts(documents, "background", text_col).join(sequence_counts(targets, "target", text_col), "sequence", "full")
+    table = counts.fillna(0).toPandas()
     known = table["sequence"].to_numpy(np.int64)
     models = spark.sparkContext.broadcast((known, *(losses(known, table[c].to_numpy(np.float64)).astype(np.float32) for c in ("target", "background"))))
 
@@ -105,8 +101,11 @@ def cross_entropy_difference(documents: DataFrame, wanted: str, id_col: str = "d
     return out.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def marked(documents: DataFrame, labels: DataFrame, condition: str, id_col: str = "doc_id") -> tuple[DataFrame, str]:
-    """``documents`` with a boolean column, whose name is returned too: whether a label of the document meets ``condition``."""
-    name, key = free_name(documents, "wanted"), free_name(documents, "labelled_id")
-    chosen = labels.where(condition).select(F.col(id_col).alias(key), F.lit(True).alias(name)).distinct()
-    return documents.join(chosen, F.col(id_col) == F.col(key), "left").drop(key), name
+def labelled(documents: DataFrame, labels: DataFrame, condition: str, id_col: str = "doc_id") -> DataFrame:
+    """``documents`` with a label that meets ``condition``; rows without an id have none.
+
+    Labels grow with the corpus, so both sides are always shuffled; the hint
+    spares sorting the texts.
+    """
+    chosen = labels.where(condition).select(id_col).distinct()
+    return documents.join(chosen.hint("shuffle_hash"), id_col, "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditkit.llm.embedding_dedup import near_duplicate_vectors
-from auditkit.llm.lm_scoring import cross_entropy_difference, marked
+from auditkit.llm.lm_scoring import cross_entropy_difference, labelled
 from auditkit.llm.mixing import fair_queue, word_count
 from auditkit.llm.packing import pack, token_pieces
 from auditkit.llm.repetition import fails_base, passes, with_measures
@@ -37,8 +37,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much each document resembles those labelled as good, against the whole corpus."""
-    documents, good = marked(_table(spark, folder, "documents"), _table(spark, folder, "labels"), "quality = 1")
-    return cross_entropy_difference(documents, good)
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return cross_entropy_difference(documents, labelled(documents, _table(spark, folder, "labels"), "quality = 1"))
 
 
 def copied_passages_removed(spark: SparkSession, folder: str) -> DataFrame:

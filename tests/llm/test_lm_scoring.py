@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from auditkit.llm.lm_scoring import SMOOTHING, cross_entropy_difference, marked
+from auditkit.llm.lm_scoring import SMOOTHING, cross_entropy_difference, labelled
 
 
 def plain_loss(texts, text):
@@ -27,7 +27,8 @@ def plain_loss(texts, text):
 
 def test_losses_equal_plain_counts(spark):
     rows = [(1, "The cat sat.", True), (2, "a dog É ran", None), (3, "the hat", True), (4, "xyz", False), (5, "ab", True), (6, None, True), (None, "", False)]
-    found = {r.doc_id: r for r in cross_entropy_difference(spark.createDataFrame(rows, "doc_id long, text string, wanted boolean"), "wanted").collect()}
+    documents = spark.createDataFrame(rows, "doc_id long, text string, wanted boolean")
+    found = {r.doc_id: r for r in cross_entropy_difference(documents, documents.where("wanted")).collect()}
     lower = {i: bytes(t or "", "utf-8").lower() for i, t, _ in rows}
     for i in (1, 2, 3, 4):
         target, background = plain_loss([lower[1], lower[3], lower[5]], lower[i]), plain_loss(lower.values(), lower[i])
@@ -40,14 +41,13 @@ def test_held_out_texts_are_told_apart(spark):
     word = lambda syllables: "".join(rng.choice(syllables) for _ in range(rng.randrange(1, 4)))
     kinds = ["the er ing and st".split(), "ka to mi ru no".split()]
     rows = [(i, " ".join(word(kinds[i % 2]) for _ in range(60))) for i in range(400)]
-    documents = spark.createDataFrame(rows, "doc_id long, text string").withColumn("WANTED", F.lit(1))
+    documents = spark.createDataFrame(rows, "doc_id long, text string").withColumn("SEQUENCE", F.lit(1))
     labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(100)], "doc_id long, quality int")
-    both, name = marked(documents, labels, "quality = 1")
-    held_out = [r for r in cross_entropy_difference(both, name).collect() if r.doc_id >= 100]
+    held_out = [r for r in cross_entropy_difference(documents, labelled(documents, labels, "quality = 1")).collect() if r.doc_id >= 100]
     assert len(held_out) == 300
     assert max(r.score for r in held_out if r.doc_id % 2 == 0) < min(r.score for r in held_out if r.doc_id % 2)
 
 
 def test_empty_table(spark):
-    none = spark.createDataFrame([], "doc_id long, text string, wanted boolean")
-    assert cross_entropy_difference(none, "wanted").count() == 0
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert cross_entropy_difference(none, none).count() == 0
