@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditkit.functions.periods import DEFAULT_AS_OF
+from auditkit.functions.periods import DEFAULT_AS_OF, Period
 from auditkit.operators.scope import all_branch_requests, default_requests, resolve_scope
 from auditkit.plans import approvals, profiles, quality
 from auditkit.plans.batch import batch_outcomes
@@ -22,8 +22,10 @@ from auditkit.plans.kyc import KycSampling, KycSettings
 from auditkit.plans.leverage import branch_listing_scope
 from auditkit.plans.leverage import leveraged_plans as _leveraged_plans
 from auditkit.plans.population import POPULATION_COLUMNS, PopulationOptions, trade_population as _population
+from auditkit.plans.reviews import review_escalation
 from auditkit.plans.trade_sample import TradeSampling, preset
 from auditkit.plans.trade_sample import supervision_sample_unapproved as _supervision_unapproved
+from auditkit.plans.worklist import branch_worklist
 from auditkit.sources.tables import Tables
 
 
@@ -184,6 +186,13 @@ def trade_sample_population(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def trade_sample_population_order(spark: SparkSession, base: str) -> DataFrame:
+    return _sampling(spark, base).numbered.select(
+        "scope_id", "sample_type", "rep_code", "trade_id", "rank", "sub_rank", "gross",
+        F.col("sample_sequence").cast("int").alias("sample_sequence"),
+    )
+
+
 def supervision_sample_unapproved(spark: SparkSession, base: str) -> DataFrame:
     return _supervision_unapproved(_tables(spark, base))
 
@@ -215,18 +224,18 @@ def _kyc(spark: SparkSession, base: str, **kw) -> KycSampling:
 
 
 def kyc_material_changes(spark: SparkSession, base: str) -> DataFrame:
-    return _kyc(spark, base).material_changes
+    return _kyc(spark, base, materialize=False).material_changes
 
 
 def kyc_change_events(spark: SparkSession, base: str) -> DataFrame:
-    return _kyc(spark, base).events.select(
+    return _kyc(spark, base, materialize=False).events.select(
         "scope_id", "audit_id", "client_id", "plan_id", "account_id", "rep_id", "branch_id", "change_at",
         "exact_age", "change_type",
     )
 
 
 def kyc_branch_gate(spark: SparkSession, base: str) -> DataFrame:
-    return _kyc(spark, base).branch_gate
+    return _kyc(spark, base, materialize=False).branch_gate
 
 
 def kyc_event_selection(spark: SparkSession, base: str) -> DataFrame:
@@ -237,6 +246,10 @@ def kyc_change_sample(spark: SparkSession, base: str) -> DataFrame:
     return _kyc(spark, base).sample
 
 
+def kyc_sample_report(spark: SparkSession, base: str) -> DataFrame:
+    return _kyc(spark, base).report
+
+
 def kyc_change_sample_scope_gate(spark: SparkSession, base: str) -> DataFrame:
     return _kyc(spark, base, gate_by="scope").sample.select(
         "scope_id", "branch_code", "rep_code", "client_id", "plan_id", "audit_id", "changed_at", "table_name",
@@ -259,6 +272,16 @@ def leveraged_plans_by_group(spark: SparkSession, base: str) -> DataFrame:
 
 # -- batch and data checks ---------------------------------------------------------
 
+def branch_audit_worklist(spark: SparkSession, base: str) -> DataFrame:
+    return branch_worklist(_tables(spark, base))
+
+
+def review_escalation_report(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    scope = resolve_scope(default_requests(t.branch_office), t.branch_office)
+    return review_escalation(t.order_review, scope, Period.year_to_date(DEFAULT_AS_OF))
+
+
 def audit_sample_batch(spark: SparkSession, base: str) -> DataFrame:
     return batch_outcomes(_tables(spark, base), as_of=DEFAULT_AS_OF)
 

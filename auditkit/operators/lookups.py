@@ -24,6 +24,18 @@ def domain(code_label: DataFrame, name: str, prefix: str) -> DataFrame:
     return rows.dropDuplicates([f"{prefix}_key"])
 
 
+def join_optional(df: DataFrame, other: DataFrame, key: str, other_key: str) -> DataFrame:
+    """Left join on a key that many rows of ``df`` lack.
+
+    Those rows match nothing.  A second key, a hash of the whole row for them,
+    spreads them over all tasks; hashed by the missing key they would meet in one.
+    """
+    spread = F.when(F.col(key).isNotNull(), F.xxhash64(key)).otherwise(F.xxhash64(*[c for c, t in df.dtypes if "map<" not in t]))
+    rows, others = df.withColumn("_spread", spread), other.withColumn("_other_spread", F.xxhash64(other_key))
+    matches = (F.col(key) == F.col(other_key)) & (F.col("_spread") == F.col("_other_spread"))
+    return rows.join(others, matches, "left").drop(other_key, "_spread", "_other_spread")
+
+
 def attach(df: DataFrame, code_label: DataFrame, name: str, prefix: str, code: Column, how: str = "left") -> DataFrame:
     """Join a domain's label and extra onto ``df`` by ``code`` (compared as a code key)."""
     d = domain(code_label, name, prefix)

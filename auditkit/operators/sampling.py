@@ -14,7 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditkit.operators.ranking import sequence_over, top_k
@@ -36,9 +39,41 @@ def quota_sample(candidates: DataFrame, group: Sequence[str], order: Sequence[Co
     return top_k(candidates, group, order, max_quota, quota, "sample_sequence")
 
 
-def sequence(candidates: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Every row with its 1-based position in its group (no cut)."""
-    return candidates.withColumn("sample_sequence", sequence_over(group, order))
+def value_band(value: Column) -> Column:
+    """A number that never falls as ``value`` rises: sixteen steps for each doubling.
+
+    NaN, which sorts as the highest value, shares the last band with infinity.
+    """
+    steps = F.signum(value) * F.log2(F.abs(value) + 1) * 16
+    return F.floor(F.greatest(F.least(steps, F.lit(1e6)), F.lit(-1e6)))
+
+
+def sequence(candidates: DataFrame, group: Sequence[str], order: Sequence[Column], band: Column,
+             name: str = "sample_sequence") -> DataFrame:
+    """Every row with its exact 1-based position in its group (no cut).
+
+    ``band`` never falls along ``order`` and has a bounded number of values.
+    Rows are numbered within each band of a group, then moved by the sizes of
+    the bands before it, so the rows of a very large group are spread over tasks.
+    """
+    banded = candidates.withColumn("_band", band)
+    keys = [*group, "_band"]
+    sizes = banded.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*group).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select(*[F.col(k).alias(f"_of_{k}") for k in keys],
+                          F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys))
+    numbered = banded.withColumn("_seq", sequence_over(keys, order)).join(before, same)
+    return numbered.withColumn(name, F.col("_seq") + F.col("_before")).drop("_seq", "_before", "_band", *[f"_of_{k}" for k in keys])
+
+
+def medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """The exact median of ``value`` per group, without its nulls: the group's columns and ``value``."""
+    known = rows.where(F.col(value).isNotNull()).select(*group, value)
+    sizes = known.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
+    placed = sequence(known, group, [F.col(value)], value_band(F.col(value)), "_place").join(sizes, list(group))
+    middle = placed.where(F.col("_place").isin(F.floor((F.col("_rows") + 1) / 2), F.floor((F.col("_rows") + 2) / 2)))
+    return middle.groupBy(*group).agg(F.avg(value).alias(value))
 
 
 def seeded_sample(candidates: DataFrame, group: Sequence[str], row_key: str, seed: int, k: Column,

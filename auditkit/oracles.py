@@ -10,7 +10,9 @@ from auditkit.plans import kyc_sql as ks
 from auditkit.plans import leverage_sql as ls
 from auditkit.plans import profiles_sql as ps
 from auditkit.plans import quality_sql as qs
+from auditkit.plans import reviews_sql as rs
 from auditkit.plans import trade_sample_sql as ts
+from auditkit.plans import worklist_sql as ws
 
 ORACLE_SQL: dict[str, str] = {
     "branch_scope": ts.BRANCH_SCOPE_SQL,
@@ -40,6 +42,7 @@ ORACLE_SQL: dict[str, str] = {
     "trade_sample_rolling": ts.TRADE_SAMPLE_ROLLING_SQL,
     "trade_sample_basic": ts.TRADE_SAMPLE_BASIC_SQL,
     "trade_sample_population": ts.TRADE_SAMPLE_POPULATION_SQL,
+    "trade_sample_population_order": ts.TRADE_SAMPLE_POPULATION_ORDER_SQL,
     "supervision_sample_unapproved": ts.SUPERVISION_SAMPLE_UNAPPROVED_SQL,
     "sample_quota_report": ts.SAMPLE_QUOTA_REPORT_SQL,
     "approval_coverage_report": ts.APPROVAL_COVERAGE_REPORT_SQL,
@@ -51,8 +54,11 @@ ORACLE_SQL: dict[str, str] = {
     "kyc_event_selection": ks.KYC_EVENT_SELECTION_SQL,
     "kyc_change_sample": ks.KYC_CHANGE_SAMPLE_SQL,
     "kyc_change_sample_scope_gate": ks.KYC_CHANGE_SAMPLE_SCOPE_GATE_SQL,
+    "kyc_sample_report": ks.KYC_SAMPLE_REPORT_SQL,
     "leveraged_plans": ls.LEVERAGED_PLANS_SQL,
     "leveraged_plans_by_group": ls.LEVERAGED_PLANS_BY_GROUP_SQL,
+    "branch_audit_worklist": ws.BRANCH_AUDIT_WORKLIST_SQL,
+    "review_escalation_report": rs.REVIEW_ESCALATION_REPORT_SQL,
     "key_integrity_report": qs.KEY_INTEGRITY_REPORT_SQL,
     "orphan_references": qs.ORPHAN_REFERENCES_SQL,
     "order_version_conflicts": qs.ORDER_VERSION_CONFLICTS_SQL,

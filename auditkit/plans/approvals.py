@@ -27,7 +27,7 @@ BRANCH_MANAGER, HEAD_OFFICE, NO_MATCH = "BRANCH_MANAGER", "HEAD_OFFICE", "NO_MAT
 
 ORDER_COLUMNS = (
     "order_id", "review_id", "source", "snapshot_id", "branch_code", "entered_at", "tier1_user_id", "tier1_primary",
-    "tier1_action",
+    "tier1_action", "tier1_at", "tier2_user_id", "tier2_action", "tier2_at",
 )
 
 

@@ -29,9 +29,10 @@ from pyspark.sql import functions as F
 from auditkit.functions import people
 from auditkit.functions.codes import code_key, is_blank
 from auditkit.functions.periods import DEFAULT_AS_OF, Period
-from auditkit.operators import sampling
+from auditkit.operators import lookups, sampling
 from auditkit.operators.ranking import top_k
 from auditkit.operators.scope import Scope, default_requests, resolve_scope
+from auditkit.session import materialize
 from auditkit.sources.tables import Tables
 
 # Audited tables whose changes count as KYC changes.
@@ -80,6 +81,7 @@ class KycSettings:
     regular_quota: int = 1
     senior_quota: int = 1
     gate_by: str = "branch"  # "branch" (each member branch) or "scope" (the whole group)
+    materialize: bool = True  # store the changes, which gate, selection and report read, once
 
     @property
     def period(self) -> Period:
@@ -99,8 +101,8 @@ class KycSampling:
         return resolve_scope(self.requests, self.t.branch_office)
 
     @cached_property
-    def material_changes(self) -> DataFrame:
-        """Material field rows of the period for clients currently at a member branch, enriched."""
+    def detailed_changes(self) -> DataFrame:
+        """Material field rows of the period for clients currently at a member branch, with client, rep and plan."""
         s = self.settings
         audit = self.t.audit_log.where(s.period.contains("changed_at") & material_change())
         clients = self.t.client.select(
@@ -110,17 +112,22 @@ class KycSampling:
             people.client_name().alias("client_name"),
             people.exact_age(s.as_of).alias("exact_age"),
             F.col("setup_at").alias("client_setup_at"),
+            "born_at",
         )
         members = self.scope.members.select("scope_id", F.col("branch_id").alias("_mb"))
         clients = clients.join(members, F.col("branch_id") == F.col("_mb")).drop("_mb")
         rows = audit.join(clients, F.col("client_id") == F.col("_cid")).drop("_cid")
         # Repeated audit rows (equal in every column) count once.
         rows = rows.dropDuplicates([*self.t.audit_log.columns, "scope_id"])
-        reps = self.t.advisor.select(F.col("rep_id").alias("_rid"), F.col("rep_code"))
+        reps = self.t.advisor.select(F.col("rep_id").alias("_rid"), "rep_code", people.rep_name().alias("rep_name"))
         rows = rows.join(F.broadcast(reps), F.col("rep_id") == F.col("_rid"), "left").drop("_rid")
         plans = self.t.account_plan.select(F.col("plan_id").alias("_pid"), F.col("setup_at").alias("plan_setup_at"))
-        rows = rows.join(plans, F.col("plan_id") == F.col("_pid"), "left").drop("_pid")
-        return rows.select(
+        rows = lookups.join_optional(rows, plans, "plan_id", "_pid")
+        return materialize(rows) if s.materialize else rows
+
+    @cached_property
+    def material_changes(self) -> DataFrame:
+        return self.detailed_changes.select(
             "scope_id", *AUDIT_COLUMNS, "branch_id", "rep_id", "rep_code", "client_name", "exact_age",
             "client_setup_at", "plan_setup_at",
         )
@@ -152,15 +159,17 @@ class KycSampling:
         return sampling.gate(self.events, ["scope_id"], F.lit(self.settings.minimum_events),
                              count_name="event_count").drop("minimum")
 
+    def _gated(self, rows: DataFrame) -> DataFrame:
+        """Rows of the branches, or scopes, that have enough events."""
+        by_scope = self.settings.gate_by == "scope"
+        keys, gate = (["scope_id"], self.scope_gate) if by_scope else (["scope_id", "branch_id"], self.branch_gate)
+        return rows.join(gate.where(F.col("passed")).select(*keys), keys, "left_semi")
+
     @cached_property
     def selection(self) -> DataFrame:
         """Newest events per (scope, cohort, rep) within the quotas, in gated branches or scopes."""
         s = self.settings
-        if s.gate_by == "scope":
-            gate_keys, gate = ["scope_id"], self.scope_gate
-        else:
-            gate_keys, gate = ["scope_id", "branch_id"], self.branch_gate
-        eligible = self.events.join(gate.where(F.col("passed")).select(*gate_keys), gate_keys, "left_semi")
+        eligible = self._gated(self.events)
         senior = F.coalesce(F.col("exact_age") >= SENIOR_AGE, F.lit(False))
         eligible = eligible.withColumn("cohort", F.when(senior, F.lit(SENIOR)).otherwise(F.lit(REGULAR)))
         quota = F.when(F.col("cohort") == SENIOR, F.lit(s.senior_quota)).otherwise(F.lit(s.regular_quota))
@@ -182,17 +191,28 @@ class KycSampling:
         )
 
     @cached_property
-    def sample(self) -> DataFrame:
-        """Every material field row of each chosen event (matched on scope and audit id)."""
+    def report(self) -> DataFrame:
+        """The sample with the branch, representative, client, plan and login behind each change."""
         chosen = self.selection.select(
             "scope_id", "audit_id", "change_at", "change_type", "sample_type", "sample_sequence"
         )
-        rows = self.material_changes.join(chosen, ["scope_id", "audit_id"])
+        rows = self._gated(self.detailed_changes).join(chosen, ["scope_id", "audit_id"])
         branch = self.t.branch_office.select(
-            F.col("branch_id").alias("_bid"), F.col("branch_code"), F.col("name").alias("branch_name")
+            F.col("branch_id").alias("_bid"), "branch_code", F.col("name").alias("branch_name"),
+            F.col("status").alias("branch_status"), F.col("manager").alias("branch_manager"), "dealer_code",
         )
         rows = rows.join(F.broadcast(branch), F.col("branch_id") == F.col("_bid"), "left")
         return rows.select(
+            "scope_id", "branch_code", "branch_name", "branch_status", "branch_manager", "dealer_code", "rep_code",
+            "rep_name", "client_id", "client_name", "plan_id", "account_id", "user_id", "audit_id", "changed_at",
+            "activity", "table_name", "field", "field_type", "old_value", "new_value", "login", "change_at", "born_at",
+            "exact_age", "client_setup_at", "plan_setup_at", "change_type", "sample_type", "sample_sequence",
+        )
+
+    @cached_property
+    def sample(self) -> DataFrame:
+        """Every material field row of each chosen event (matched on scope and audit id)."""
+        return self.report.select(
             "scope_id", "branch_code", "branch_name", "rep_code", "client_id", "client_name", "plan_id", "audit_id",
             "changed_at", "table_name", "field", "old_value", "new_value", "change_at", "exact_age", "change_type",
             "sample_type", "sample_sequence",

@@ -87,4 +87,11 @@ FROM sel"""
 
 KYC_CHANGE_SAMPLE_SQL = _with(REQUESTS_GROUP, SCOPE, MATERIAL, EVENTS, selection()) + _SAMPLE_BASE
 
+KYC_SAMPLE_REPORT_SQL = _with(REQUESTS_GROUP, SCOPE, MATERIAL.replace("a.old_value,", "a.old_value, a.field_type, a.login,"), EVENTS, selection()) + \
+    _SAMPLE_BASE.replace("\nFROM sel s", """, bo.status AS branch_status, bo.manager AS branch_manager, bo.dealer_code, m.account_id,
+       m.user_id, m.activity, m.field_type, m.login, m.client_setup_at, m.plan_setup_at,
+       (SELECT born_at FROM client WHERE client.client_id = m.client_id) AS born_at,
+       (SELECT first_name || ' ' || last_name FROM advisor WHERE advisor.rep_id = m.rep_id) AS rep_name
+FROM sel s""")
+
 KYC_CHANGE_SAMPLE_SCOPE_GATE_SQL = _with(REQUESTS_GROUP, SCOPE, MATERIAL, EVENTS, selection(True)) + _SAMPLE_BASE

@@ -117,15 +117,14 @@ def trade_population(t: Tables, members: DataFrame, options: PopulationOptions)
         "plan_id", "plan_code", F.col("setup_at").alias("plan_setup_at"), "plan_kyc_id"
     ).join(F.broadcast(plan_codes), number_key("plan_code") == F.col("_pc_key"), "left_semi")
     horizon = latest_plan_kyc(t.plan_kyc).select(F.col("plan_kyc_id").alias("_kyc_id"), "horizon_code")
-    plans = plans.join(horizon, F.col("plan_kyc_id") == F.col("_kyc_id"), "left").drop("_kyc_id")
+    plans = lookups.join_optional(plans, horizon, "plan_kyc_id", "_kyc_id")
 
-    trades = trades.join(plans, "plan_id")
+    # Rows equal in trade_id are copies.  They go before the join, whose large plans Spark can then split.
+    trades = trades.dropDuplicates(["scope_id", "trade_id"]).join(plans, "plan_id")
     allowed = F.col("trade_code").isin(list(options.codes))
     if options.waiver:
         allowed = allowed | period.contains("plan_setup_at")
     trades = trades.where(allowed)
-    # Rows equal in trade_id are copies; drop them on keys the plan join already clusters by.
-    trades = trades.dropDuplicates(["plan_id", "scope_id", "trade_id"])
 
     clients = t.client.select(
         "client_id", "rep_code", "born_at", "tax_id", "first_name", "last_name", "registered_name",

@@ -101,7 +101,7 @@ APPROVED_COLUMNS = (
 
 CANDIDATE_COLUMNS = (
     "scope_id", "sample_type", "trade_id", "rep_code", "rule_id", "rank", "sub_rank", "gross",
-    "branch_id", "client_id", "plan_id", "order_id", "review_id", "approval_class",
+    "branch_id", "client_id", "plan_id", "order_id", "review_id", "approval_class", "traded_at",
 )
 
 SAMPLE_COLUMNS = (
@@ -228,24 +228,38 @@ class TradeSampling:
         return order + [F.col("gross").desc(), F.col("trade_id").asc()]
 
     @cached_property
-    def sample(self) -> DataFrame:
-        """The selected trades, one row per (scope_id, sample_type, trade_id)."""
-        book = self.settings.rules
+    def eligible(self) -> DataFrame:
+        """Candidates of the sample types that pass the gate."""
         passed = self.gates.where(F.col("passed")).select("scope_id", "sample_type")
-        eligible = self.candidates.join(passed, ["scope_id", "sample_type"], "left_semi")
-        chosen = sampling.quota_sample(
-            eligible, ["scope_id", "sample_type", "rep_code"], self._order(),
+        return self.candidates.join(passed, ["scope_id", "sample_type"], "left_semi")
+
+    @cached_property
+    def selected(self) -> DataFrame:
+        """The selected candidates with their sequence."""
+        book = self.settings.rules
+        return sampling.quota_sample(
+            self.eligible, ["scope_id", "sample_type", "rep_code"], self._order(),
             book.quota_column(F.col("sample_type")), book.max_quota,
         )
-        return self._report(chosen)
+
+    @cached_property
+    def sample(self) -> DataFrame:
+        """The selected trades, one row per (scope_id, sample_type, trade_id)."""
+        return self._report(self.selected)
+
+    @cached_property
+    def numbered(self) -> DataFrame:
+        """Every candidate with its exact place among those of its (scope, sample type, rep)."""
+        sub_rank = F.coalesce(F.col("sub_rank"), F.lit(-1)) if self.settings.sub_ranks else F.lit(0)
+        band = F.struct("rank", sub_rank.alias("sub_rank"), (-sampling.value_band(F.col("gross"))).alias("gross"))
+        return sampling.sequence(self.candidates, ["scope_id", "sample_type", "rep_code"], self._order(), band)
 
     @cached_property
     def ranked_population(self) -> DataFrame:
         """Every candidate with its sequence, gate result, quota and selected flag."""
         book = self.settings.rules
-        seq = sampling.sequence(self.candidates, ["scope_id", "sample_type", "rep_code"], self._order())
         gates = self.gates.select("scope_id", "sample_type", F.col("passed").alias("gate_passed"))
-        out = seq.join(gates, ["scope_id", "sample_type"], "left").withColumn(
+        out = self.numbered.join(gates, ["scope_id", "sample_type"], "left").withColumn(
             "gate_passed", F.coalesce(F.col("gate_passed"), F.lit(False))
         ).withColumn("quota", book.quota_column(F.col("sample_type")))
         return out.withColumn("selected", F.col("gate_passed") & (F.col("sample_sequence") <= F.col("quota")))
@@ -332,11 +346,10 @@ class TradeSampling:
     def seeded_random_sample(self, seed: int = 0, k: int | None = None) -> DataFrame:
         """A reproducible uniform random sample of gated candidates per (scope, sample type, rep)."""
         book = self.settings.rules
-        eligible = self.ranked_population.where(F.col("gate_passed"))
         limit = F.lit(k) if k is not None else book.quota_column(F.col("sample_type"))
         bound = k if k is not None else book.max_quota
         return sampling.seeded_sample(
-            eligible, ["scope_id", "sample_type", "rep_code"], "trade_id", seed, limit, bound
+            self.eligible, ["scope_id", "sample_type", "rep_code"], "trade_id", seed, limit, bound
         ).select("scope_id", "sample_type", "rep_code", "trade_id")
 
 

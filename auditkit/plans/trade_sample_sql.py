@@ -330,6 +330,9 @@ TRADE_SAMPLE_POPULATION_SQL = _with(*_DEFAULT_CHAIN) + """SELECT c.scope_id, c.s
     AS selected
 FROM cand c LEFT JOIN gates g ON g.scope_id = c.scope_id AND g.sample_type = c.sample_type"""
 
+TRADE_SAMPLE_POPULATION_ORDER_SQL = f"""SELECT scope_id, sample_type, rep_code, trade_id, rank, sub_rank, gross, sample_sequence
+FROM ({TRADE_SAMPLE_POPULATION_SQL})"""
+
 SAMPLE_QUOTA_REPORT_SQL = "WITH pop_rank AS (" + TRADE_SAMPLE_POPULATION_SQL + """)
 SELECT scope_id, sample_type, rep_code, count(*) AS candidates, count(*) FILTER (WHERE selected) AS selected,
        max(quota) AS quota, bool_or(gate_passed) AS gate_passed

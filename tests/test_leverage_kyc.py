@@ -67,3 +67,18 @@ def test_kyc_change_types_and_expansion(spark):
     rows = run.sample.collect()
     assert sorted(r.field for r in rows) == ["COLOR", "HEIGHT", "WIDTH"]
     assert {r.sample_type for r in rows} == {"New Plan/Client Senior 70+"}
+
+
+def test_kyc_events_over_two_plans_and_new_plans(spark):
+    clients = [{"client_id": 1, "branch_id": 1, "rep_id": 7, "rep_code": "R7", "dealer_code": "D1", "tax_id": 1,
+                "last_name": "C", "first_name": "F", "setup_at": ts("2015-01-01"), "born_at": ts("1980-01-01")}]
+    plans = [{"plan_id": p, "client_id": 1, "plan_code": 1, "status": "A", "setup_at": ts(day), "updated_at": ts(day)}
+             for p, day in ((1, "2026-05-04 09:00:00"), (2, "2019-01-01"))]
+    audit = [_audit(9, "WIDTH", "2026-05-04 10:00:00", plan_id=1), _audit(9, "WIDTH", "2026-05-04 10:00:00", plan_id=2)]
+    audit += [_audit(i, "WIDTH", f"2026-02-0{i} 10:00:00") for i in range(1, 5)]
+    run = KycSampling(base_tables(spark, client=clients, account_plan=plans, audit_log=audit))
+    types = {(r.audit_id, r.plan_id): r.change_type for r in run.events.collect()}
+    assert types == {(9, 1): "New Plan", (9, 2): "KYC Update", **{(i, None): "KYC Update" for i in range(1, 5)}}
+    rows = run.report.collect()
+    assert sorted((r.audit_id, r.plan_id, r.plan_setup_at) for r in rows) == [(9, 1, ts("2026-05-04 09:00:00")), (9, 2, ts("2019-01-01"))]
+    assert {(r.rep_name, r.branch_manager, r.login, r.born_at) for r in rows} == {("Seven Rep", "Manager", "u", ts("1980-01-01"))}
