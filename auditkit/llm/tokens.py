@@ -21,7 +21,7 @@ from auditkit.llm.words import text_bytes
 #: Distinct cuts that a task remembers before it starts anew.
 REMEMBERED = 2_000_000
 #: Bytes of text to encode at a time, and cuts to give to the tokenizer at once; both bound a task's memory.
-SLICE, CUTS = 1 << 21, 20_000
+SLICE, CUTS = 1 << 19, 20_000
 
 _GAP, _LETTER, _PUNCTUATION = np.zeros((3, 256), bool)
 _GAP[[0x20, *range(0x09, 0x0E)]] = True
