@@ -48,14 +48,18 @@ def copied_factors(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     texts = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
     index = repeated_blocks(texts, word_tokens, width, gram)
-    sources = index.groupBy("key", "content").agg(F.min(F.struct("doc_id", "start")).alias("source"))
+    sources = index.groupBy("key", "content").agg(F.min(F.struct("doc_id", "start", "times")).alias("source"))
     varied = sources.groupBy("key").count().where("count > 1").select("key", F.lit(True).alias("varied"))
     parsed = index.join(sources.join(varied, "key", "left"), ["key", "content"])
     columns = ("doc_id", "start", "windows", F.col("source.doc_id").alias("source_id"),
                F.col("source.start").alias("source_start"))
-    copies = parsed.where("source.doc_id < doc_id").select(*columns)
+    # A run of equal blocks is copied from the source's run, time and again if that is shorter.
+    copies = parsed.where("source.doc_id < doc_id").withColumn("done", F.explode(F.expr("sequence(0, times - 1, source.times)")))
+    copies = copies.withColumn("start", F.expr("start + done * windows")).withColumn(
+        "windows", F.expr("windows * least(source.times, times - done)")).select(*columns)
 
-    windows = block_windows(texts, parsed.where("source.doc_id = doc_id and varied"), word_tokens, width)
+    own = parsed.where("source.doc_id = doc_id and varied").withColumn("windows", F.expr("windows * times"))
+    windows = block_windows(texts, own, word_tokens, width)
     first = windows.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("source"), F.max("doc_id").alias("last"))
     first = first.where("source.doc_id < last").drop("last")
     at_borders = windows.join(first, "window").where("source.doc_id < doc_id").select(

@@ -127,8 +127,11 @@ def repeated_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     sources = index.groupBy("key", "content").agg(F.min(own).alias("source"))
     varied = sources.groupBy("key").agg(F.count("*").alias("blocks")).where("blocks > 1")
     parsed = index.join(sources.join(varied, "key", "left"), ["key", "content"])
-    copies = parsed.where(own > F.col("source")).select(
-        "doc_id", F.col("start").cast("long"), (F.col("start") + F.col("windows") + width - 1).cast("long").alias("end"))
+    # Of a run of equal blocks, all but the first are copies in any case.
+    new = F.when(own == F.col("source"), F.col("windows")).otherwise(0)
+    copies = parsed.where((own > F.col("source")) | (F.col("times") > 1)).select(
+        "doc_id", (F.col("start") + new).cast("long").alias("start"),
+        (F.col("start") + F.col("windows") * F.col("times") + width - 1).cast("long").alias("end"))
     different = parsed.where((own == F.col("source")) & F.col("blocks").isNotNull())
 
     asked = different.where(F.col("blocks") <= most_blocks).groupBy("doc_id").agg(

@@ -57,7 +57,7 @@ def test_equals_brute_force(spark, seed):
 
 
 def test_factors_name_a_source_with_the_same_words(spark):
-    texts = dict(made_up_texts(3))
+    texts = dict(made_up_texts(3)) | {200 + n: " ".join(["again"] * n + ["and"] + ["on", "end"] * n) for n in (40, 90, 20)}
     documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     factors = copied_factors(documents, width=15, gram=6).collect()
     assert factors
