@@ -23,6 +23,7 @@ from auditkit.plans.leverage import branch_listing_scope
 from auditkit.plans.leverage import leveraged_plans as _leveraged_plans
 from auditkit.plans.population import POPULATION_COLUMNS, PopulationOptions, trade_population as _population
 from auditkit.plans.reviews import review_escalation
+from auditkit.plans.trade_report import trade_sample_report as _trade_report
 from auditkit.plans.trade_sample import TradeSampling, preset
 from auditkit.plans.trade_sample import supervision_sample_unapproved as _supervision_unapproved
 from auditkit.plans.worklist import branch_worklist
@@ -179,6 +180,10 @@ def trade_sample_basic(spark: SparkSession, base: str) -> DataFrame:
     return _sampling(spark, base, "basic").sample
 
 
+def trade_sample_report(spark: SparkSession, base: str) -> DataFrame:
+    return _trade_report(_sampling(spark, base))
+
+
 def trade_sample_population(spark: SparkSession, base: str) -> DataFrame:
     return _sampling(spark, base).ranked_population.select(
         "scope_id", "sample_type", "trade_id", "rep_code", "rule_id", "rank", "sub_rank", "gross",

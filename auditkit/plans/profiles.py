@@ -149,15 +149,16 @@ def client_kyc_profile(client: DataFrame, code_label: DataFrame) -> DataFrame:
 
 
 def fund_asset_category(fund_series: DataFrame, code_label: DataFrame, missing: str | None = "") -> DataFrame:
-    """Asset class category of each series; ``missing`` when the class is NULL or unlisted.
+    """Asset class category of each series; ``missing`` when the class is NULL or unlisted, NULL when it has no category.
 
     The current sampler reports an empty string there; the blotter and the
     older samplers report NULL (``missing=None``).
     """
-    out = lookups.attach(
-        fund_series.select("series_id", "fund_id", "asset_class"), code_label, "asset_class", "_ac", F.col("asset_class")
+    classes = lookups.domain(code_label, "asset_class", "_ac")
+    out = fund_series.select("series_id", "fund_id", "asset_class").join(
+        F.broadcast(classes), code_key("asset_class") == F.col("_ac_key"), "left"
     )
-    category = F.col("_ac_extra") if missing is None else F.coalesce(F.col("_ac_extra"), F.lit(missing))
+    category = F.when(F.col("_ac_key").isNull(), F.lit(missing)).otherwise(F.col("_ac_extra"))
     return out.select("series_id", "fund_id", "asset_class", category.alias("asset_category"))
 
 

@@ -36,7 +36,7 @@ LEFT JOIN lbl w ON w.d = 'NET_WORTH' AND w.c = upper(trim(c.net_worth_code))"""
 
 FUND_ASSET_CATEGORY_SQL = """WITH lbl AS (SELECT DISTINCT upper(trim(code)) AS c, extra FROM code_label
              WHERE upper(trim(domain)) = 'ASSET_CLASS')
-SELECT f.series_id, f.fund_id, f.asset_class, coalesce(l.extra, '') AS asset_category
+SELECT f.series_id, f.fund_id, f.asset_class, CASE WHEN l.c IS NULL THEN '' ELSE l.extra END AS asset_category
 FROM fund_series f LEFT JOIN lbl l ON l.c = upper(trim(f.asset_class))"""
 
 PLAN_LOANS_SQL = """SELECT plan_id, CAST(generate_subscripts(collateral, 1) AS INTEGER) AS position,

@@ -19,34 +19,26 @@ from pyspark.sql import functions as F
 
 from auditkit.functions.codes import code_key, is_blank
 from auditkit.functions.periods import DEFAULT_AS_OF, Period
-from auditkit.sources.schemas import SCHEMAS, TABLE_KEYS
+from auditkit.sources.schemas import TABLE_KEYS
 from auditkit.sources.tables import Tables
 
 
 def key_report(df: DataFrame, name: str, keys: tuple[str, ...]) -> DataFrame:
     """One row: rows, rows with a NULL key column, repeated rows and conflicting keys."""
-    any_null = F.lit(False)
+    complete = F.lit(True)
     for k in keys:
-        any_null = any_null | F.col(k).isNull()
+        complete = complete & F.col(k).isNotNull()
     distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    totals = distinct_rows.agg(
+    per_key = distinct_rows.groupBy(*keys).agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_variants"))
+    totals = per_key.agg(
         F.sum("_n").alias("rows"),
-        F.sum(F.when(any_null, F.col("_n")).otherwise(0)).alias("null_keys"),
-        F.count(F.lit(1)).alias("_distinct"),
+        F.sum(F.when(~complete, F.col("_n"))).alias("null_keys"),
+        F.sum(F.col("_n") - F.col("_variants")).alias("repeated_rows"),
+        F.count(F.when(complete & (F.col("_variants") >= 2), 1)).alias("conflicting_keys"),
     )
-    non_null = F.lit(True)
-    for k in keys:
-        non_null = non_null & F.col(k).isNotNull()
-    conflicts = (
-        distinct_rows.where(non_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_variants"))
-        .agg(F.count(F.when(F.col("_variants") >= 2, 1)).alias("conflicting_keys"))
-    )
-    return totals.crossJoin(conflicts).select(
+    return totals.select(
         F.lit(name).alias("table_name"),
-        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.col("null_keys"), F.lit(0)).cast("bigint").alias("null_keys"),
-        (F.coalesce(F.col("rows"), F.lit(0)) - F.col("_distinct")).cast("bigint").alias("repeated_rows"),
-        F.col("conflicting_keys").cast("bigint").alias("conflicting_keys"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in totals.columns],
     )
 
 
@@ -107,16 +99,18 @@ def orphan_references(t: Tables) -> DataFrame:
 def order_version_conflicts(order_review: DataFrame) -> DataFrame:
     """Orders with more than one distinct review version, with what differs between them."""
     source = code_key("source")
+    # Most orders have one version.  They go before the distinct counts, which copy every row that is left.
+    several = order_review.groupBy("order_id").agg(F.min("review_id").alias("_first"), F.max("review_id").alias("_last"))
+    several = several.where("_first < _last").select(F.col("order_id").alias("_several"))
     return (
-        order_review.groupBy("order_id")
+        order_review.join(several, F.col("order_id").eqNullSafe(F.col("_several")), "left_semi")
+        .groupBy("order_id")
         .agg(
             F.countDistinct(F.when(source == "SNAPSHOT", F.col("review_id"))).alias("snapshot_versions"),
             F.countDistinct(F.when(source == "ARCHIVE", F.col("review_id"))).alias("archive_versions"),
             F.countDistinct(code_key("branch_code")).alias("branch_codes"),
             F.countDistinct("tier1_user_id").alias("reviewers"),
-            F.countDistinct("review_id").alias("_versions"),
         )
-        .where(F.col("_versions") > 1)
         .select(
             "order_id",
             F.col("snapshot_versions").cast("bigint"),
@@ -154,7 +148,3 @@ def client_rep_mismatch(client: DataFrame, advisor: DataFrame) -> DataFrame:
         .when(F.col("rep_id").isNull(), F.lit("no_rep_id"))
     )
     return rows.select("client_id", "rep_code", "rep_id", reason.alias("reason")).where(F.col("reason").isNotNull())
-
-
-def declared_tables() -> tuple[str, ...]:
-    return tuple(SCHEMAS)

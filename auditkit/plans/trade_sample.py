@@ -95,7 +95,7 @@ def preset(name: str = "default", as_of: datetime = DEFAULT_AS_OF, **overrides)
 APPROVED_COLUMNS = (
     "scope_id", "trade_id", "order_id", "branch_id", "client_id", "plan_id", "plan_code", "plan_setup_at", "rep_id",
     "rep_code", "trade_watch", "trade_code", "risk_code", "channel", "traded_at", "gross", "age", "horizon_code",
-    "review_id", "source", "approver_branch_id", "approver_user_id", "approver_rep_id", "reviewer_name",
+    "plan_kyc_id", "series_id", "review_id", "source", "approver_branch_id", "approver_user_id", "approver_rep_id", "reviewer_name",
     "approval_class",
 )
 

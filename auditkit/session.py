@@ -8,6 +8,7 @@ session (``spark.checkpoint.dir``) and only set when the session has none.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,5 +50,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """``df`` stored in the session's checkpoint folder; without such a folder ``df`` itself, which stays lazy."""
-    return df.checkpoint(eager=True) if checkpoint_dir(df.sparkSession) else df
+    """``df`` written as Parquet to a new folder in the session's checkpoint folder, and read back.
+
+    Later steps read only the columns that they use.  The new folder goes when
+    the application ends.  Without a checkpoint folder ``df`` itself comes back,
+    which stays lazy.
+    """
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if not folder:
+        return df
+    path = f"{folder.rstrip('/')}/{uuid.uuid4()}"
+    df.write.parquet(path)
+    written = spark._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
+    return spark.read.parquet(path)

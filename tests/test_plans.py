@@ -5,6 +5,8 @@ import os
 import pytest
 
 from auditkit import jobs
+from auditkit.plans.trade_sample import TradeSampling, preset
+from auditkit.sources.tables import Tables
 
 
 def _plan(df) -> str:
@@ -25,8 +27,13 @@ def test_no_python_and_no_cartesian(spark, base, name):
 
 
 def test_quota_cut_is_pushed_before_the_shuffle(spark, base):
-    plan = jobs.trade_sample(spark, base)._jdf.queryExecution().sparkPlan().toString()
-    assert "WindowGroupLimit" in plan
+    # Computed in one go, so the plan reaches from the tables to the sample.
+    sample = TradeSampling(Tables(spark, base), settings=preset(materialize=False)).sample
+    plan = sample._jdf.queryExecution().sparkPlan().toString().splitlines()
+    assert any("WindowGroupLimit" in line and "rep_code" in line for line in plan)
+    for table in ("trade.parquet", "order_review.parquet"):
+        scans = [line for line in plan if table in line]
+        assert scans and all("PushedFilters: [IsNotNull" in line for line in scans)
 
 
 def test_trade_scan_prunes_columns_and_pushes_the_period(spark, base):
