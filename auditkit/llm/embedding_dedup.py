@@ -63,8 +63,18 @@ def _filters_of(codes: int, filters: int, seed: int):
     return run
 
 
+def _smallest_reached(near: np.ndarray) -> np.ndarray:
+    """The first vector that each one reaches by any number of links."""
+    reached, before = np.arange(len(near)), None
+    while before is None or (reached != before).any():
+        before = reached
+        reached = np.minimum(reached, np.where(near, reached[None, :], len(near)).min(1, initial=len(near)))
+        reached = reached[reached]
+    return reached
+
+
 def _compared(cosine: float):
-    """Counts each vector's links that a cell is the first to hold, and links it to the smallest vector around."""
+    """Counts each vector's links that a cell is the first to hold, and links it to the smallest vector that it reaches there."""
     def run(key: tuple, cell: pa.Table) -> pa.Table:
         here, one, two = (k.as_py() for k in key[-3:])
         cell = cell.sort_by("vec_id").combine_chunks()
@@ -77,7 +87,8 @@ def _compared(cosine: float):
             block = cell["block"].to_numpy()
             near &= block[:, None] != block[None, :]
         joined = near.any(1)
-        smallest = np.where(joined, near.argmax(1), np.arange(len(near)))
+        chosen = np.flatnonzero(joined)
+        smallest = chosen[_smallest_reached(near[np.ix_(chosen, chosen)])]
         if joined.any():
             lists = cell["filters"].combine_chunks()
             values, row = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
@@ -86,8 +97,8 @@ def _compared(cosine: float):
             shares = np.zeros((len(near), len(names)), np.float32)
             shares[row[earlier], place] = 1
             near &= (shares @ shares.T) == 0
-        ids, chosen = cell["vec_id"].combine_chunks(), pa.array(np.flatnonzero(joined))
-        return pa.table({"vec_id": ids.take(chosen), "links": near.sum(1)[joined].astype(np.int64), "other": ids.take(pa.array(smallest[joined]))})
+        ids = cell["vec_id"].combine_chunks()
+        return pa.table({"vec_id": ids.take(pa.array(chosen)), "links": near.sum(1)[joined].astype(np.int64), "other": ids.take(pa.array(smallest))})
     return run
 
 

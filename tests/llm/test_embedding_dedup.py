@@ -33,6 +33,20 @@ def test_equals_brute_force(spark, block):
     assert all(found[i].kept == (found[i].component_id == i) for i in found)
 
 
+@pytest.mark.parametrize("block", [1000, 30])
+def test_one_link_joins_two_groups_of_copies(spark, block):
+    random = np.random.default_rng(2)
+    rows = []
+    for label in range(10):
+        # Two centres at a cosine of 0.983; the copies around them are near their own centre alone and have the smaller ids.
+        axes = np.linalg.qr(random.normal(size=(64, 64)))[0]
+        centres = [axes[0], 0.983 * axes[0] + np.sqrt(1 - 0.983**2) * axes[1]]
+        copies = [0.995 * centres[i % 2] + np.sqrt(1 - 0.995**2) * axes[2 + i] for i in range(60)]
+        rows += [(100 * label + i, v.tolist(), label, 0) for i, v in enumerate(copies + centres)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), block=block).collect()
+    assert {r.vec_id: r.component_id for r in found} == {i: i // 100 * 100 for i, *_ in rows}
+
+
 def test_odd_vectors_have_no_links(spark):
     good, nan = [1.0, 2.0, 3.0], float("nan")
     rows = [(1, good, 1, 0), (2, [x * 1e30 for x in good], 1, 0), (3, good, None, 0), (4, None, 1, 0), (5, [0.0] * 3, 1, 0), (6, [1.0, None, 3.0], 1, 0),
