@@ -1,8 +1,10 @@
 """Near-duplicate vectors by spherical-cap filters.
 
-A filter is a direction; a vector is in it when it points far enough that way.
-Vectors at a small angle are in much the same filters, others in different ones,
-so only vectors that share a filter are compared.
+A filter is a direction; a vector is in it when it points far enough that way,
+and always in a fixed number of the filters closest to it, so that no more pairs
+are missed in a large table than in a small one.  Vectors at a small angle are
+in much the same filters, others in different ones, so only vectors that share a
+filter are compared.
 
 The directions are structured: each joins one of ``codes`` random directions of
 the vector's first half with one of its second half.  ``codes`` squared filters
@@ -29,7 +31,7 @@ from auditkit.llm.components import connected_components
 from auditkit.llm.storage import materialized
 
 COSINE = 0.98
-#: Filters that a vector is in on average.  At a cosine of 0.98 a pair shares two thirds of them.
+#: Filters that a vector is in at least.  At a cosine of 0.98, at least 99.9 % of all pairs share one, whatever the size of the table.
 FILTERS = 40
 #: Vectors of a filter that are compared in one step; a larger filter is compared block by block.
 BLOCK = 1000
@@ -42,23 +44,34 @@ def _directions(size: int, codes: int, seed: int) -> tuple[np.ndarray, np.ndarra
     return tuple(h / np.maximum(np.linalg.norm(h, axis=1, keepdims=True), 1e-12) * np.sqrt(h.shape[1] / size) for h in halves)
 
 
-def _filters_of(codes: int, filters: int, seed: int):
-    limit = NormalDist().inv_cdf(1 - min(0.5, filters / codes**2))
+def _filter_codes(rows: int, filters: int) -> int:
+    """So many codes that a filter holds a few hundred vectors, whatever the size of the table."""
+    return int(np.clip(np.sqrt(rows * filters / 2000), 24, 4096))
+
+
+def _filters(vector: np.ndarray, codes: int, filters: int, seed: int) -> np.ndarray:
+    """The filters that a vector is in, in order."""
+    # Short vectors have few directions: with more codes, close vectors would be in different filters.
+    codes = min(codes, len(vector) ** 2)
+    vector = vector / np.abs(vector).max()
+    vector = vector / np.linalg.norm(vector)
+    first, second = _directions(len(vector), codes, seed)
+    one, two = first @ vector[: first.shape[1]], second @ vector[first.shape[1] :]
+    order = np.argsort(-two)
+    closest = np.add.outer(np.sort(one)[-filters:], two[order[:filters]]).ravel()
+    limit = NormalDist().inv_cdf(1 - min(0.5, filters / codes**2)) / np.sqrt(len(vector))
+    least = min(filters, len(closest))
+    # A little less than the last of the closest filters needs, so that rounding leaves none out.
+    limit = min(limit, np.partition(closest, -least)[-least] - 1e-12)
+    count = np.searchsorted(-two[order], one - limit, "right")
+    within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return np.sort(np.repeat(np.arange(codes), count) * codes + order[within])
 
+
+def _filters_of(codes: int, filters: int, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for vector in batch.column("vector").to_numpy(zero_copy_only=False):
-                vector = vector / np.abs(vector).max()
-                vector = vector / np.linalg.norm(vector)
-                first, second = _directions(len(vector), codes, seed)
-                one, two = first @ vector[: first.shape[1]], second @ vector[first.shape[1] :]
-                order = np.argsort(-two)
-                count = np.searchsorted(-two[order], one - limit / np.sqrt(len(vector)), "right")
-                within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                codes_in = np.repeat(np.arange(codes), count) * codes + order[within]
-                # A vector that no filter reaches gets the one that it is closest to.
-                found.append(np.sort(codes_in) if len(codes_in) else np.array([one.argmax() * codes + order[0]]))
+            found = [_filters(v, codes, filters, seed) for v in batch.column("vector").to_numpy(zero_copy_only=False)]
             yield pa.record_batch([*batch.columns, pa.array(found, pa.list_(pa.int64()))], [*batch.schema.names, "filters"])
     return run
 
@@ -115,8 +128,7 @@ def near_duplicate_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector
     rows = embeddings.select(F.col(id_col).alias("vec_id"), F.col(group_col).alias("label"), F.col(vector_col).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where(F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0) & F.col("vec_id").isNotNull())
-    # So many filters that one holds a few hundred vectors, whatever the size of the table.
-    codes = int(np.clip(np.sqrt(usable.count() * filters / 2000), 24, 4096))
+    codes = _filter_codes(usable.count(), filters)
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
     found = materialized(usable.mapInArrow(_filters_of(codes, filters, seed), f"vec_id {kinds['vec_id']}, label {kinds['label']}, vector array<double>, filters array<long>"))
     cells = found.withColumn("size", F.size("vector")).withColumn("filter", F.explode("filters"))

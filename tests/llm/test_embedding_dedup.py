@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from auditkit.llm.embedding_dedup import near_duplicate_vectors
+from auditkit.llm.embedding_dedup import FILTERS, _filter_codes, _filters, near_duplicate_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, links int"
 
@@ -47,6 +47,19 @@ def test_one_link_joins_two_groups_of_copies(spark, block):
     assert {r.vec_id: r.component_id for r in found} == {i: i // 100 * 100 for i, *_ in rows}
 
 
+@pytest.mark.parametrize("rows", [10_000, 10_000_000, 1_000_000_000])
+@pytest.mark.parametrize("size", [4, 8, 16, 64])
+def test_close_vectors_share_a_filter_in_tables_of_any_size(rows, size):
+    random = np.random.default_rng(3)
+    codes, found = _filter_codes(rows, FILTERS), 0
+    for _ in range(2000):
+        one, other = np.linalg.qr(random.normal(size=(size, 2)))[0].T
+        pair = [_filters(v, codes, FILTERS, 0) for v in (one, 0.98 * one + np.sqrt(1 - 0.98**2) * other)]
+        assert min(map(len, pair)) >= min(FILTERS, codes**2)
+        found += len(np.intersect1d(*pair)) > 0
+    assert found >= 0.999 * 2000
+
+
 def test_odd_vectors_have_no_links(spark):
     good, nan = [1.0, 2.0, 3.0], float("nan")
     rows = [(1, good, 1, 0), (2, [x * 1e30 for x in good], 1, 0), (3, good, None, 0), (4, None, 1, 0), (5, [0.0] * 3, 1, 0), (6, [1.0, None, 3.0], 1, 0),
