@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -127,6 +127,20 @@ def near_fingerprints(fingerprints: DataFrame, distance: int = 3, group: int = G
     return out
 
 
+def _fingerprinted(documents: DataFrame, text_col: str, shingle: int, *columns: Column) -> DataFrame:
+    hashed = F.pandas_udf(lambda texts: pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64"), LongType())
+    return materialized(documents.select(*columns, hashed(text_col).alias("fingerprint")))
+
+
+def _components(prints: DataFrame, smallest: Column, distance: int) -> tuple[DataFrame, DataFrame]:
+    """The component of each fingerprint, and the smallest value of ``smallest`` in each component."""
+    values = prints.groupBy("fingerprint").agg(F.min(smallest).alias("smallest"))
+    components = connected_components(near_fingerprints(values, distance), "high", "low")
+    grouped = values.join(components, values.fingerprint == components.node, "left").select(
+        "fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("component"))
+    return grouped, grouped.groupBy("component").agg(F.min("smallest").alias("smallest"))
+
+
 def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle: int = 3, distance: int = 3) -> DataFrame:
     """One row for each document: doc_id, fingerprint (long), component_id.
@@ -136,13 +150,9 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     Null and empty texts have fingerprint zero and are linked like any other.
     A row without an id is linked too, but never names a component.
     """
-    hashed = F.pandas_udf(lambda texts: pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64"), LongType())
-    prints = materialized(documents.select(F.col(id_col).alias("doc_id"), hashed(text_col).alias("fingerprint")))
-    values = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
-    components = connected_components(near_fingerprints(values, distance), "high", "low")
-    grouped = values.join(components, values.fingerprint == components.node, "left").select(
-        "fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("component"))
-    names = grouped.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    prints = _fingerprinted(documents, text_col, shingle, F.col(id_col).alias("doc_id"))
+    grouped, names = _components(prints, F.col("doc_id"), distance)
+    names = names.withColumnRenamed("smallest", "component_id")
     return prints.join(grouped.join(names, "component").select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id")
 
@@ -151,11 +161,17 @@ def one_of_each_group(documents: DataFrame, id_col: str = "doc_id", text_col: st
                       shingle: int = 3, distance: int = 3) -> DataFrame:
     """``documents`` with one row of each near-duplicate group: the one with the smallest id.
 
-    Repeated rows count as one document.  Rows without an id stay when their
+    Ids need not be unique: rows are told apart by id and text, so different
+    texts stay whatever their ids.  A row without an id stays only where its
     group has no document with one.
     """
-    groups = near_duplicate_groups(documents, id_col, text_col, shingle, distance).where("doc_id <=> component_id")
-    key = free_name(documents, "kept_id")
-    kept = groups.select(F.col("doc_id").alias(key)).distinct()
-    chosen = documents.join(kept, F.col(id_col).eqNullSafe(F.col(key)), "left_semi")
-    return chosen.dropDuplicates([id_col])
+    digest = F.md5(F.coalesce(F.col(text_col), F.lit("")))
+    prints = _fingerprinted(documents, text_col, shingle, F.col(id_col).alias("doc_id"), digest.alias("digest"))
+    first = F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "digest")
+    _, chosen = _components(prints, first, distance)
+    own, kept_id, kept_text = (free_name(documents, name) for name in ("digest", "kept_id", "kept_digest"))
+    kept = chosen.select(F.col("smallest.doc_id").alias(kept_id), F.col("smallest.digest").alias(kept_text))
+    rows = documents.withColumn(own, digest)
+    rows = rows.join(kept, F.col(id_col).eqNullSafe(F.col(kept_id)) & (F.col(own) == F.col(kept_text)), "left_semi")
+    # Equal texts are in one group, so rows that still share a text are repeats of the chosen one.
+    return rows.dropDuplicates([own]).drop(own)

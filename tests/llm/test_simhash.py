@@ -79,3 +79,13 @@ def test_groups_with_missing_repeated_and_empty_rows(spark):
     assert kept.columns == documents.columns
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 3, 7, 9]
     assert one_of_each_group(documents.where(F.lit(False))).count() == 0
+
+
+def test_different_texts_stay_without_an_id_or_under_a_repeated_one(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(100)) for name in "abcdefg"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (4, texts[2]), (5, texts[3]), (5, texts[4]), (5, texts[4]),
+            (6, texts[5]), (None, texts[5] + " more"), (None, texts[6]), (None, texts[6] + " more")]
+    kept = [tuple(r) for r in one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert len(kept) == 7
+    assert {(i, t.removesuffix(" more")) for i, t in kept} == {
+        (None, texts[0]), (None, texts[1]), (4, texts[2]), (5, texts[3]), (5, texts[4]), (6, texts[5]), (None, texts[6])}
