@@ -29,7 +29,7 @@ import pyarrow.parquet as pq
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditkit.llm.storage import materialized
@@ -37,7 +37,7 @@ from auditkit.llm.tokens import SLICE, default_tokenizer, encoder
 from auditkit.llm.words import text_slices
 
 END_ID = 0
-#: The dictionary learns from so many documents at most, and from so many characters of each.
+#: The dictionary learns from so many documents at most, and from so many characters in a row of each, anywhere in its text.
 SAMPLE, SAMPLE_CHARACTERS = 2000, 20_000
 DICTIONARY_BYTES = 1 << 16
 
@@ -102,12 +102,18 @@ def _writer(folder: str, tokenizer: str | None, width: int, end_id: int):
     return run
 
 
+def _passage(text: str, seed: str, characters: int = SAMPLE_CHARACTERS) -> Column:
+    """So many characters of a text in a row, from a place that follows from the column ``seed``; a shorter text is whole."""
+    places = F.greatest(F.length(text) - characters, F.lit(0)) + 1
+    return F.substring(text, F.pmod(F.xxhash64(F.lit("place"), seed), places).cast("int") + 1, F.lit(characters))
+
+
 def write_token_files(documents: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text",
                       tokenizer: str | None = None, end_id: int = END_ID) -> None:
     """Write the ids of all texts to a new or empty ``folder``; a null text is empty, rows without an id come first."""
     texts = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     chosen = texts.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    sample = texts.join(F.broadcast(chosen), "doc_id", "left_semi").select(F.substring("text", 1, SAMPLE_CHARACTERS)).limit(SAMPLE)
+    sample = texts.join(F.broadcast(chosen), "doc_id", "left_semi").select(_passage("text", "doc_id")).limit(SAMPLE)
     path = tokenizer or default_tokenizer()
     width = 2 if encoder(path).tokenizer.get_vocab_size() <= 1 << 16 else 4
     samples = list(_serialized(pa.array([r[0] for r in sample.collect()], pa.string()), path, width, end_id))

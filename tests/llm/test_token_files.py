@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from auditkit.llm.token_files import ids_of, read_token_files, write_token_files
+from auditkit.llm.token_files import _passage, ids_of, read_token_files, write_token_files
 from auditkit.llm.tokens import default_tokenizer
 
 
@@ -39,6 +39,15 @@ def test_other_dictionary_is_refused(spark, scratch):
         read_token_files(spark, f"{scratch}/odd")
 
 
+def test_samples_come_from_anywhere_in_a_text(spark):
+    text = "".join(f"{i:04d}" for i in range(100))
+    rows = spark.createDataFrame([(i, text) for i in range(500)] + [(500, "short"), (501, None), (502, "")], "doc_id long, text string")
+    found = [r[0] for r in rows.orderBy("doc_id").select(_passage("text", "doc_id", 40)).collect()]
+    assert found[500:] == ["short", None, ""] and all(len(p) == 40 and p in text for p in found[:500])
+    places = [text.index(p) for p in found[:500]]
+    assert min(places) < 20 and max(places) > 340
+
+
 def test_empty_table(spark, scratch):
     write_token_files(spark.createDataFrame([(1, "a")], "doc_id long, text string").where(F.lit(False)), f"{scratch}/none")
     assert read_token_files(spark, f"{scratch}/none").count() == 0
