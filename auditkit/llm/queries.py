@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditkit.llm.embedding_dedup import near_duplicate_vectors
+from auditkit.llm.lexical_search import search
 from auditkit.llm.lm_scoring import cross_entropy_difference, labelled
 from auditkit.llm.mixing import fair_queue, word_count
 from auditkit.llm.packing import pack, token_pieces
 from auditkit.llm.repetition import fails_base, passes, with_measures
+from auditkit.llm.secret_scan import with_secrets
 from auditkit.llm.simhash import near_duplicate_groups
 from auditkit.llm.storage import shared_folder
 from auditkit.llm.substring_dedup import remove_copied_passages
@@ -94,3 +96,21 @@ def corpus_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     commit(inserted(documents.withColumn("n_tokens", token_count("text"))), rollup, 0)
     commit(deleted(toxic.withColumn("n_tokens", token_count("text"))), rollup, 1)
     return totals(spark, rollup)
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and tokens in each document: counts of those of known shape, and the places of all."""
+    found = with_secrets(_table(spark, folder, "documents").select("doc_id", "text"), "found")
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    known = F.filter("found", lambda s: s["kind"] != "novel")
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+                        F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that resemble each benchmark item most."""
+    return search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
