@@ -9,6 +9,8 @@ are arranged by their largest coordinates before the lists are built.  A block
 stores the greatest value of each coordinate among its documents.  The score of
 that summary is at least the score of every document in the block, so a block
 is skipped when this bound stays below the results found so far, and only then.
+A document has to be found in one list alone, that of its heaviest term among
+those of the query, so a block's bound counts no terms heavier than its list's.
 
 Documents are counted once, in tasks, and only terms of the queries leave them.
 Each task returns at most ``k`` documents for a query; Spark picks the best.
@@ -34,6 +36,8 @@ from auditkit.operators.ranking import top_k
 BLOCK = 64
 #: Numbers that a task holds in one table of vectors.
 CELLS = 1 << 22
+#: Documents that a task searches.
+TASK = 10_000
 #: Queries that are answered in one pass over the documents: so many bytes of text, and so many queries.
 QUERY_BYTES, QUERY_COUNT = 1 << 17, 500
 #: Bytes of a text that are split into terms at a time.
@@ -124,11 +128,13 @@ def _vectors(weights: np.ndarray, documents: int, length: int):
 
 
 class _Postings:
-    """Posting lists of some documents in blocks, with the bounds that the blocks' summaries give."""
+    """Posting lists of some documents in blocks.  The vector of document i has the coordinates bounds[i] to bounds[i + 1]."""
 
-    def __init__(self, vectors: np.ndarray, row: np.ndarray, terms: np.ndarray, block: int):
-        order = np.lexsort((row, terms))
-        self.vectors, self.row, term = vectors, row[order], terms[order]
+    def __init__(self, bounds: np.ndarray, terms: np.ndarray, values: np.ndarray, block: int):
+        self.bounds, self.terms, self.values = bounds, terms, values
+        row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        order = np.argsort(terms, kind="stable")
+        self.row, term = row[order], terms[order]
         new = np.append(True, term[1:] != term[:-1])
         place = np.arange(len(term))
         place -= np.maximum.accumulate(np.where(new, place, 0))
@@ -136,13 +142,28 @@ class _Postings:
         self.end = np.append(self.start[1:], len(term))
         self.term = term[self.start]
 
-    def bounds(self, queries: np.ndarray) -> np.ndarray:
-        """The score of each block's summary for each query."""
-        out, first = np.empty((len(self.start), queries.shape[1]), self.vectors.dtype), 0
+    def summary_scores(self, asked: np.ndarray, queries: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """For each query the score of each block's summary in the terms up to that of its list; zero in lists of other terms.
+
+        The terms of a query come with the lightest one first.
+        """
+        size, out, first = asked.shape[1], np.zeros((len(queries), len(self.start)), self.values.dtype), 0
+        length = np.diff(self.bounds)[self.row]
+        until = np.cumsum(length)[self.end - 1]
         while first < len(self.start):
-            last = max(first + 1, int(np.searchsorted(self.end, self.start[first] + CELLS // len(queries), "right")))
-            members = self.vectors[self.row[self.start[first] : self.end[last - 1]]]
-            out[first:last] = np.maximum.reduceat(members, self.start[first:last] - self.start[first], axis=0) @ queries
+            last = int(np.searchsorted(until, (until[first - 1] if first else 0) + CELLS, "right"))
+            last = max(first + 1, min(last, first + CELLS // size))
+            members, count = self.row[self.start[first] : self.end[last - 1]], length[self.start[first] : self.end[last - 1]]
+            place = np.repeat(self.bounds[members] - np.cumsum(count) + count, count) + np.arange(count.sum())
+            block = np.repeat(np.repeat(np.arange(last - first), (self.end - self.start)[first:last]), count)
+            summaries = np.zeros((last - first) * size, self.values.dtype)
+            np.maximum.at(summaries, block * size + self.terms[place], self.values[place])
+            summaries = summaries.reshape(-1, size)
+            for q, (own, times) in enumerate(queries):
+                place = asked[q, self.term[first:last]]
+                blocks = np.flatnonzero(place)
+                scores = np.cumsum(summaries[np.ix_(blocks, own)] * times, axis=1)
+                out[q, first + blocks] = scores[np.arange(len(blocks)), place[blocks] - 1]
             first = last
         return out
 
@@ -150,30 +171,34 @@ class _Postings:
         return np.unique(np.concatenate([self.row[self.start[b] : self.end[b]] for b in blocks]))
 
 
-def _best(queries: QueryBlock, k: int, block: int):
+def _best(queries: QueryBlock, weights: np.ndarray, k: int, block: int):
     """The ``k`` best documents of a task for each query; equal scores go by id, missing ids last."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = len(queries.vocabulary)
         # Whole numbers up to 2 ** 53 are exact as floating-point numbers, which multiply faster.
         longest = max(int(times.sum()) for _, times in queries.coordinates)
         kind = np.float64 if longest * 5e10 < 2**53 else np.int64
-        asked = np.zeros((size, len(queries.ids)), kind)
-        for q, (terms, times) in enumerate(queries.coordinates):
-            asked[terms, q] = times
-        best: list[pa.Table | None] = [None] * len(queries.ids)
+        coordinates, asked = [], np.zeros((len(queries.ids), size), np.int32)
+        for q, (own, times) in enumerate(queries.coordinates):
+            order = np.argsort(weights[own], kind="stable")
+            coordinates.append((own[order], times[order].astype(kind)))
+            asked[q, own[order]] = np.arange(1, len(own) + 1)
+        best: list[pa.Table | None] = [None] * len(coordinates)
         for batch in batches:
             step = max(16, CELLS // size)
             for first in range(0, len(batch), step):
                 part = batch.slice(first, step)
                 lists = part.column("terms")
-                row = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy(zero_copy_only=False))
-                terms = lists.flatten().to_numpy()
+                ends = np.append(0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)))
+                terms, values = lists.flatten().to_numpy().astype(np.int64), part.column("values").flatten().to_numpy().astype(kind)
+                postings = _Postings(ends, terms, values, block)
                 vectors = np.zeros((len(part), size), kind)
-                vectors[row, terms] = part.column("values").flatten().to_numpy()
-                postings = _Postings(vectors, row, terms, block)
-                bounds = postings.bounds(asked)
-                for q, (own, times) in enumerate(queries.coordinates):
-                    best[q] = _searched(postings, bounds[:, q], own, times.astype(kind), part.column("doc_id"), best[q], k)
+                vectors[np.repeat(np.arange(len(part)), np.diff(ends)), terms] = values
+                bounds = postings.summary_scores(asked, coordinates)
+                for q, (own, times) in enumerate(coordinates):
+                    blocks = np.flatnonzero(bounds[q])
+                    blocks = blocks[np.argsort(-bounds[q, blocks], kind="stable")]
+                    best[q] = _searched(postings, vectors, blocks, bounds[q], own, times, part.column("doc_id"), best[q], k)
         for q, found in enumerate(best):
             if found is not None:
                 yield from found.append_column("query", pa.array(np.full(len(found), q, np.int32))).append_column(
@@ -181,11 +206,9 @@ def _best(queries: QueryBlock, k: int, block: int):
     return run
 
 
-def _searched(postings: _Postings, bounds: np.ndarray, own: np.ndarray, times: np.ndarray, ids: pa.Array,
-              best: pa.Table | None, k: int) -> pa.Table | None:
-    """``best`` with the documents of these postings that belong to it."""
-    blocks = np.flatnonzero(np.isin(postings.term, own) & (bounds > 0))
-    blocks = blocks[np.argsort(-bounds[blocks], kind="stable")]
+def _searched(postings: _Postings, vectors: np.ndarray, blocks: np.ndarray, bounds: np.ndarray, own: np.ndarray, times: np.ndarray,
+              ids: pa.Array, best: pa.Table | None, k: int) -> pa.Table | None:
+    """``best`` with the documents of these blocks, the highest bound first, that belong to it."""
     seen, first, step = np.zeros(len(ids), bool), 0, 4
     while first < len(blocks):
         least = best["score"][k - 1].as_py() if best is not None and len(best) == k else 1
@@ -196,7 +219,7 @@ def _searched(postings: _Postings, bounds: np.ndarray, own: np.ndarray, times: n
         rows = postings.members(near)
         rows = rows[~seen[rows]]
         seen[rows] = True
-        scores = postings.vectors[np.ix_(rows, own)] @ times
+        scores = vectors[np.ix_(rows, own)] @ times
         rows, scores = rows[scores >= least], scores[scores >= least].astype(np.int64)
         if len(rows):
             found = pa.table({"doc_id": ids.take(pa.array(rows)), "score": scores})
@@ -241,7 +264,8 @@ def _answered(texts: DataFrame, asked: DataFrame, k: int, block: int) -> DataFra
     vectors = counted.where(F.size("terms") > 0).mapInArrow(
         _vectors(weights, total.documents, total.length or 1),
         f"doc_id {kinds['doc_id']}, first int, second int, terms array<int>, values array<long>")
-    arranged = vectors.repartitionByRange("first", "second", "doc_id").sortWithinPartitions("first", "second")
-    found = arranged.mapInArrow(_best(queries, k, block), f"doc_id {kinds['doc_id']}, score long, query int, item_id {kinds['item_id']}")
+    tasks = math.ceil(total.documents / TASK)
+    arranged = vectors.repartitionByRange(max(1, tasks), "first", "second", "doc_id").sortWithinPartitions("first", "second")
+    found = arranged.mapInArrow(_best(queries, weights, k, block), f"doc_id {kinds['doc_id']}, score long, query int, item_id {kinds['item_id']}")
     ranked = top_k(found, ["query"], [F.col("score").desc(), F.col("doc_id").asc_nulls_last()], k, sequence_name="rank")
     return ranked.select("item_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")

@@ -31,11 +31,12 @@ DICTIONARY, AROUND = 1 << 15, 150
 LEAST, SHARE, NEAR = 16, 0.85, 40
 
 _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
-_ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+#: This one and the sensitive words are looked for in lower-case text.
+_ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _WORDS = ("pass", "pwd", "secret", "token", "key", "credential", "auth", "bearer")
-_SENSITIVE = re.compile(r"pass(?:word|wd|phrase)|pwd|secret|token|(?:api|access|private|signing|encryption)[_\x20-]?key|credential|auth|bearer", re.I | re.A)
+_SENSITIVE = re.compile(r"pass(?:word|wd|phrase)|pwd|secret|token|(?:api|access|private|signing|encryption)[_\x20-]?key|credential|auth|bearer")
 _RUN = re.compile(r"[A-Za-z0-9+/_=-]+")
 _DIGIT = re.compile(r"[0-9]")
 _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]{3,}")
@@ -43,11 +44,16 @@ _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]{3,}")
 Span = tuple[int, int, int, int, int]
 
 
+def lower_case(text: str) -> str:
+    """The text with a-z for A-Z; all other characters stay, and stay in their places."""
+    return text.encode().lower().decode()
+
+
 def known_spans(text: str, lower: str) -> list[Span]:
     """Spans of known shape: (start, kind, end, start of the value, its end); those of one kind don't overlap."""
     spans = []
     if any(name in lower for name in _NAMES):
-        spans += [(m.start(), 0, m.end(), *m.span(1)) for m in _ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 8]
+        spans += [(m.start(), 0, m.end(), *m.span(1)) for m in _ASSIGN.finditer(lower) if m.end(1) - m.start(1) >= 8]
     for kind, pattern in ((1, _ACCESS), (2, _HEX)):
         spans += [(m.start(), kind, m.end(), *m.span()) for m in pattern.finditer(text)]
     return sorted(spans)
@@ -69,7 +75,7 @@ def candidates(text: str, lower: str, known: list[Span]) -> list[Span]:
     if not any(word in lower for word in _WORDS):
         return []
     covered, found, done, k = _merged(known), [], 0, 0
-    for word in _SENSITIVE.finditer(text):
+    for word in _SENSITIVE.finditer(lower):
         run = _RUN.search(text, max(done, word.end()))
         while run and run.start() <= word.end() + NEAR:
             start, done = run.span()
@@ -94,7 +100,7 @@ def _identifiers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
         for value in batch.column("text"):
             text = value.as_py() or ""
-            lower = text.lower()
+            lower = lower_case(text)
             known = known_spans(text, lower)
             stretches = _merged(sorted(known + candidates(text, lower, known)))
             starts, ends = [*(start for start, _ in stretches), len(text)], [0, *(end for _, end in stretches)]
@@ -147,7 +153,7 @@ def _scanned(dictionary: bytes):
             out = []
             for value in texts:
                 text = value.as_py() or ""
-                lower = text.lower()
+                lower = lower_case(text)
                 known = known_spans(text, lower)
                 spans = [(span, novelty.added_bytes(text, span)) for span in sorted(known + candidates(text, lower, known))]
                 out.append([{"kind": KINDS[kind], "start": start, "end": end, "added_bytes": added}

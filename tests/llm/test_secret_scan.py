@@ -9,7 +9,7 @@ import random
 import re
 import string
 
-from auditkit.llm.secret_scan import Novelty, candidates, identifier_dictionary, known_spans, with_secrets
+from auditkit.llm.secret_scan import Novelty, candidates, identifier_dictionary, known_spans, lower_case, with_secrets
 
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 
@@ -27,14 +27,14 @@ def test_known_shapes_equal_plain_searches():
              "0123456789abcdef", "É", "K", "ſ", "\n", "=="]
     for _ in range(3000):
         text = "".join(rng.choices(parts, k=rng.randrange(30)))
-        assert [s[:3] for s in known_spans(text, text.lower())] == plain_spans(text)
+        assert [s[:3] for s in known_spans(text, lower_case(text))] == plain_spans(text)
 
 
 def test_candidates_are_free_strings_near_sensitive_words():
     text = "bearer: " + "a1" * 10 + " token=" + "b2" * 10 + " and much later, after far more than forty characters of text, " + "c3" * 10
-    known = known_spans(text, text.lower())
-    assert [text[s:e] for s, _, e, _, _ in candidates(text, text.lower(), known)] == ["a1" * 10]
-    assert len(candidates("token1" * 50_000, "token1", [])) == 1
+    known = known_spans(text, lower_case(text))
+    assert [text[s:e] for s, _, e, _, _ in candidates(text, lower_case(text), known)] == ["a1" * 10]
+    assert len(candidates("token1" * 50_000, "token1" * 50_000, [])) == 1
 
 
 def key(rng, length):
