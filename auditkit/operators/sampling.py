@@ -67,6 +67,24 @@ def sequence(candidates: DataFrame, group: Sequence[str], order: Sequence[Column
     return numbered.withColumn(name, F.col("_seq") + F.col("_before")).drop("_seq", "_before", "_band", *[f"_of_{k}" for k in keys])
 
 
+def running_total(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], band: Column, value: str, name: str) -> DataFrame:
+    """``rows`` with the sum of ``value`` over the earlier rows of their group in the column ``name``.
+
+    ``order`` is total within a group and ``band`` never falls along it.  Sums
+    are taken within each band and moved by those of earlier bands, so a very
+    large group is spread over tasks.  Whole numbers and decimals add up exactly.
+    """
+    keys = [*group, "_band"]
+    banded = rows.withColumn("_band", band)
+    sums = banded.groupBy(*keys).agg(F.sum(value).alias("_sum"))
+    earlier = Window.partitionBy(*group).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select(*[F.col(k).alias(f"_of_{k}") for k in keys], F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys))
+    within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    summed = banded.withColumn("_within", F.coalesce(F.sum(value).over(within), F.lit(0))).join(before, same)
+    return summed.withColumn(name, F.col("_within") + F.col("_before")).drop("_within", "_before", "_band", *[f"_of_{k}" for k in keys])
+
+
 def medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """The exact median of ``value`` per group, without its nulls: the group's columns and ``value``."""
     known = rows.where(F.col(value).isNotNull()).select(*group, value)
