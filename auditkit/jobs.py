@@ -9,6 +9,9 @@ plan modules directly for other requests, dates or rule books.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +25,14 @@ from auditkit.plans.kyc import KycSampling, KycSettings
 from auditkit.plans.leverage import branch_listing_scope
 from auditkit.plans.leverage import leveraged_plans as _leveraged_plans
 from auditkit.plans.population import POPULATION_COLUMNS, PopulationOptions, trade_population as _population
-from auditkit.plans.reviews import review_escalation
+from auditkit.plans import monetary_sample, sample_changes, suitability
+from auditkit.plans import split_trades as splits
+from auditkit.plans.reviews import review_escalation, review_independence
 from auditkit.plans.trade_report import trade_sample_report as _trade_report
 from auditkit.plans.trade_sample import TradeSampling, preset
 from auditkit.plans.trade_sample import supervision_sample_unapproved as _supervision_unapproved
 from auditkit.plans.worklist import branch_worklist
+from auditkit.session import shared_folder
 from auditkit.sources.tables import Tables
 
 
@@ -287,6 +293,34 @@ def review_escalation_report(spark: SparkSession, base: str) -> DataFrame:
     return review_escalation(t.order_review, scope, Period.year_to_date(DEFAULT_AS_OF))
 
 
+def trade_sample_changes(spark: SparkSession, base: str, earlier: datetime = datetime(2026, 6, 30, 12), later: datetime = DEFAULT_AS_OF) -> DataFrame:
+    t, folder = _tables(spark, base), f"{shared_folder(spark)}/sample-runs-{uuid.uuid4()}"
+    for as_of in (earlier, later):
+        sample_changes.store_candidates(t, folder, as_of)
+    return sample_changes.selection_changes(*(sample_changes.stored_candidates(spark, folder, as_of) for as_of in (earlier, later)))
+
+
+def kyc_at_trade(spark: SparkSession, base: str) -> DataFrame:
+    return suitability.kyc_at_trade(_tables(spark, base))
+
+
+def trades_after_kyc_change(spark: SparkSession, base: str) -> DataFrame:
+    return suitability.trades_after_kyc_change(_tables(spark, base))
+
+
+def split_trades(spark: SparkSession, base: str) -> DataFrame:
+    return splits.split_trades(_tables(spark, base))
+
+
+def monetary_unit_sample(spark: SparkSession, base: str) -> DataFrame:
+    return monetary_sample.monetary_unit_sample(_tables(spark, base))
+
+
+def review_independence_report(spark: SparkSession, base: str) -> DataFrame:
+    run = _sampling(spark, base)
+    return review_independence(run.population, run.orders)
+
+
 def audit_sample_batch(spark: SparkSession, base: str) -> DataFrame:
     return batch_outcomes(_tables(spark, base), as_of=DEFAULT_AS_OF)
 

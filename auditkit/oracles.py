@@ -5,6 +5,7 @@ Each query's SQL lives beside its DataFrame code (``*_sql.py`` in
 """
 
 from auditkit.plans import batch_sql as bsql
+from auditkit.plans import conduct_sql as cs
 from auditkit.plans import directory_sql as dsql
 from auditkit.plans import kyc_sql as ks
 from auditkit.plans import leverage_sql as ls
@@ -34,6 +35,7 @@ ORACLE_SQL: dict[str, str] = {
     "order_dedup": ts.ORDER_DEDUP_SQL,
     "order_dedup_before_filter": ts.ORDER_DEDUP_BEFORE_FILTER_SQL,
     "approved_trades": ts.APPROVED_TRADES_SQL,
+    "approval_source_labels": ts.APPROVAL_SOURCE_LABELS_SQL,
     "trade_rule_matches": ts.TRADE_RULE_MATCHES_SQL,
     "new_account_initial_trades": ts.NEW_ACCOUNT_INITIAL_TRADES_SQL,
     "new_account_first_trades_any_approval": ts.NEW_ACCOUNT_FIRST_TRADES_ANY_APPROVAL_SQL,
@@ -59,6 +61,12 @@ ORACLE_SQL: dict[str, str] = {
     "leveraged_plans_by_group": ls.LEVERAGED_PLANS_BY_GROUP_SQL,
     "branch_audit_worklist": ws.BRANCH_AUDIT_WORKLIST_SQL,
     "review_escalation_report": rs.REVIEW_ESCALATION_REPORT_SQL,
+    "trade_sample_changes": cs.TRADE_SAMPLE_CHANGES_SQL,
+    "kyc_at_trade": cs.KYC_AT_TRADE_SQL,
+    "trades_after_kyc_change": cs.TRADES_AFTER_KYC_CHANGE_SQL,
+    "split_trades": cs.SPLIT_TRADES_SQL,
+    "monetary_unit_sample": cs.MONETARY_UNIT_SAMPLE_SQL,
+    "review_independence_report": cs.REVIEW_INDEPENDENCE_REPORT_SQL,
     "key_integrity_report": qs.KEY_INTEGRITY_REPORT_SQL,
     "orphan_references": qs.ORPHAN_REFERENCES_SQL,
     "order_version_conflicts": qs.ORDER_VERSION_CONFLICTS_SQL,

@@ -30,6 +30,8 @@ ORDER_COLUMNS = (
     "tier1_action", "tier1_at", "tier2_user_id", "tier2_action", "tier2_at",
 )
 
+REVIEW_COLUMNS = ("tier1_user_id", "tier1_primary", "tier1_action", "tier1_at", "tier2_user_id", "tier2_action", "tier2_at")
+
 
 def version_order() -> list[Column]:
     """Winning order of review versions: archive first, newest snapshot, latest entry (NULL last), highest id."""
@@ -100,15 +102,7 @@ def approver_scope(branch: DataFrame, app_user: DataFrame, members: DataFrame) -
 
 def reviewed_trades(population: DataFrame, orders: DataFrame) -> DataFrame:
     """Population trades joined to their order's kept version on (scope_id, order_id)."""
-    o = orders.select(
-        "scope_id",
-        "order_id",
-        "review_id",
-        "source",
-        "order_branch_id",
-        "tier1_user_id",
-        "tier1_primary",
-    )
+    o = orders.select("scope_id", "order_id", "review_id", "source", "order_branch_id", *REVIEW_COLUMNS)
     return population.where(F.col("order_id").isNotNull()).join(o, ["scope_id", "order_id"])
 
 
@@ -166,7 +160,7 @@ def approved_trades(population: DataFrame, orders: DataFrame, grants: DataFrame,
 
 def approval_labels(population: DataFrame, orders: DataFrame, grants: DataFrame, app_user: DataFrame,
                     head_office: Column | None = None) -> DataFrame:
-    """Label every reviewed trade instead of dropping unmatched ones.
+    """Label every reviewed trade instead of dropping unmatched ones, with both tiers of its review.
 
     ``BRANCH_MANAGER`` when a branch grant matches; else ``HEAD_OFFICE`` when
     ``head_office`` holds (default: the tier-1 reviewer is a head-office
@@ -178,16 +172,12 @@ def approval_labels(population: DataFrame, orders: DataFrame, grants: DataFrame,
     labelled = labelled.join(F.broadcast(users), F.col("tier1_user_id") == F.col("_rid"), "left")
     if head_office is None:
         head_office = F.col("_rid").isNotNull() & (F.col("_reviewer_branch") == 0)
-    approval_class = (
+    approval_source = (
         F.when(F.col("_matched"), F.lit(BRANCH_MANAGER))
         .when(F.coalesce(head_office, F.lit(False)), F.lit(HEAD_OFFICE))
         .otherwise(F.lit(NO_MATCH))
     )
     return labelled.select(
-        "scope_id", "trade_id", "order_id", "review_id", "source",
-        F.col("order_branch_id").alias("approver_branch_id"),
-        F.col("tier1_user_id").alias("approver_user_id"),
-        F.when(F.col("_matched"), F.col("approver_rep_id")).alias("approver_rep_id"),
-        "reviewer_name",
-        approval_class.alias("approval_class"),
+        "scope_id", "trade_id", "order_id", "review_id", "tier1_user_id", "reviewer_name", "tier1_primary", "tier1_action",
+        "tier1_at", "tier2_user_id", "tier2_action", "tier2_at", approval_source.alias("approval_source"),
     )

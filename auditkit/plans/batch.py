@@ -18,7 +18,7 @@ from auditkit.operators.scope import Scope, default_requests, individual_request
 from auditkit.plans.kyc import KycSampling, KycSettings
 from auditkit.plans.leverage import leveraged_plans
 from auditkit.plans.trade_sample import TradeSampling, preset
-from auditkit.sources.sinks import exists, folders, write_table
+from auditkit.sources.sinks import exists, folders, read_table, write_table
 from auditkit.sources.tables import Tables
 
 #: The jobs of a batch and the order of their written rows.
@@ -28,6 +28,8 @@ ORDER = {
     "leveraged_plans": ("scope_id", "branch_code", "rep_code", "plan_id"),
 }
 
+PARTITION = ("scope_id",)
+
 
 def _jobs(t: Tables, requests: DataFrame, as_of: datetime) -> dict[str, tuple[Scope, DataFrame]]:
     trades = TradeSampling(t, requests, preset("default", as_of))
@@ -91,7 +93,7 @@ def run_batch(t: Tables, out_dir: str, requests: DataFrame | None = None, as_of:
     outcomes = []
     for job, (scope, rows) in _jobs(t, reqs, as_of).items():
         if not exists(spark, f"{run}/{job}"):
-            write_table(rows.join(scope.stamp(), "scope_id") if job == "trade_sample" else rows, f"{run}/{job}", ORDER[job])
-        outcomes.append(_outcome(job, scope, spark.read.parquet(f"{run}/{job}")))
+            write_table(rows, f"{run}/{job}", ORDER[job], PARTITION)
+        outcomes.append(_outcome(job, scope, read_table(spark, f"{run}/{job}", PARTITION)))
     write_table(reduce(DataFrame.unionByName, outcomes), f"{run}/outcomes", ("job", "scope_id"))
     return spark.read.parquet(f"{run}/outcomes")

@@ -9,7 +9,7 @@ from auditkit.functions.codes import code_key
 from auditkit.functions.periods import Period
 from auditkit.operators.sampling import medians
 from auditkit.operators.scope import Scope
-from auditkit.plans.approvals import order_dedup
+from auditkit.plans.approvals import order_dedup, reviewed_trades
 
 BRANCH = ["scope_id", "branch_id"]
 COUNTS = ("orders", "unreviewed", "pending", "rejected", "head_office_reviewed", "escalated")
@@ -42,3 +42,19 @@ def review_escalation(order_review: DataFrame, scope: Scope, period: Period) ->
     for part in parts:
         rows = rows.join(part, BRANCH, "left")
     return rows.fillna(0, list(COUNTS))
+
+
+def review_independence(population: DataFrame, orders: DataFrame) -> DataFrame:
+    """Trades whose order nobody independent reviewed: who entered the trade reviewed it, or one person did at both tiers.
+
+    A missing user and user 0 name nobody and equal no one.
+    """
+    def same(one: str, two: str) -> Column:
+        return F.coalesce((F.col(one) == F.col(two)) & (F.col(one) != 0), F.lit(False))
+
+    flags = {"entry_is_tier1": same("entry_user_id", "tier1_user_id"), "entry_is_tier2": same("entry_user_id", "tier2_user_id"),
+             "same_reviewer": same("tier1_user_id", "tier2_user_id")}
+    judged = reviewed_trades(population, orders).select(
+        "scope_id", "trade_id", "order_id", "review_id", "rep_code", "entry_user_id", "tier1_user_id", "tier2_user_id",
+        *(flag.alias(name) for name, flag in flags.items()))
+    return judged.where(F.col("entry_is_tier1") | F.col("entry_is_tier2") | F.col("same_reviewer"))

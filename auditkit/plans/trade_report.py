@@ -79,7 +79,7 @@ def trade_sample_report(run: TradeSampling) -> DataFrame:
         F.col("branch_id").alias("approver_branch_id"), F.col("branch_code").alias("approver_branch_code"))
     funds = t.fund_series.select("series_id", F.col("symbol").alias("fund_code"), "fund_name", "fund_type", "load_type")
 
-    rows = chosen.join(run.scope.stamp(), "scope_id")
+    rows = chosen
     for table, key in (
         (branches, "branch_id"),
         (approver_branches, "approver_branch_id"),

@@ -107,7 +107,8 @@ CANDIDATE_COLUMNS = (
 SAMPLE_COLUMNS = (
     "scope_id", "sample_type", "rep_code", "sample_sequence", "trade_id", "rule_id", "rank", "sub_rank",
     "rule_description", "gross", "branch_code", "client_id", "plan_id", "order_id", "review_id", "approval_class",
-    "period_from", "period_to",
+    "period_from", "period_to", "requested_branch_code", "requested_branch_name", "requested_branch_status",
+    "requested_branch_manager", "requested_dealer_code",
 )
 
 
@@ -244,8 +245,8 @@ class TradeSampling:
 
     @cached_property
     def sample(self) -> DataFrame:
-        """The selected trades, one row per (scope_id, sample_type, trade_id)."""
-        return self._report(self.selected)
+        """The selected trades, one row per (scope_id, sample_type, trade_id), with the branch that the request names."""
+        return self._report(self.selected).join(self.scope.stamp(), "scope_id").select(*SAMPLE_COLUMNS)
 
     @cached_property
     def numbered(self) -> DataFrame:
@@ -291,10 +292,6 @@ class TradeSampling:
         )
 
     # -- reports -----------------------------------------------------------------
-    def stamped_sample(self) -> DataFrame:
-        """The sample with the requested branch's code, name, status, manager and dealer code."""
-        return self.sample.join(self.scope.stamp(), "scope_id")
-
     def rule_hit_counts(self) -> DataFrame:
         """Per scope and rule: trades the rule matches and trades for which it is the best rule."""
         matching = all_matching_rules(self.approved.select(

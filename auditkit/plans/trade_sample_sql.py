@@ -247,8 +247,10 @@ def sample_select(period: tuple[str, str], sub_ranks: bool = True) -> str:
 SELECT r.scope_id, r.sample_type, r.rep_code, r.sample_sequence, r.trade_id, r.rule_id, r.rank, r.sub_rank,
        coalesce(rl.description, 'New account initial transaction') AS rule_description, r.gross,
        bo.branch_code, r.client_id, r.plan_id, r.order_id, r.review_id, r.approval_class,
-       {start} AS period_from, {end} AS period_to
+       {start} AS period_from, {end} AS period_to, rq.branch_code AS requested_branch_code, rq.name AS requested_branch_name,
+       rq.status AS requested_branch_status, rq.manager AS requested_branch_manager, rq.dealer_code AS requested_dealer_code
 FROM ranked r LEFT JOIN rules rl ON rl.rule_id = r.rule_id LEFT JOIN branch_office bo ON bo.branch_id = r.branch_id
+JOIN req ON req.scope_id = r.scope_id JOIN b rq ON rq.k = upper(trim(req.branch_code))
 WHERE r.sample_sequence <= CASE r.sample_type WHEN 'SUPERVISION' THEN 3 ELSE 1 END"""
 
 
@@ -256,8 +258,12 @@ def _with(*ctes: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n"
 
 
-_DEFAULT_CHAIN = (REQUESTS_GROUP, SCOPE, LOOKUPS, population(YTD), orders_after_filter(YTD), GRANTS, APPROVED,
-                  RULES_DEFAULT, HITS, new_accounts(YTD), CANDIDATES)
+def default_chain(period: tuple[str, str]) -> tuple[str, ...]:
+    return (REQUESTS_GROUP, SCOPE, LOOKUPS, population(period), orders_after_filter(period), GRANTS, APPROVED, RULES_DEFAULT, HITS,
+            new_accounts(period), CANDIDATES)
+
+
+_DEFAULT_CHAIN = default_chain(YTD)
 
 BRANCH_SCOPE_SQL = _with(REQUESTS_GROUP, SCOPE) + "SELECT * FROM members"
 
@@ -287,6 +293,13 @@ APPROVED_TRADES_SQL = _with(*_DEFAULT_CHAIN[:7]) + (
     "reviewer_name, approval_class FROM ap"
 )
 
+APPROVAL_SOURCE_LABELS_SQL = _with(*_DEFAULT_CHAIN[:7]) + """SELECT p.scope_id, p.trade_id, p.order_id, od.review_id,
+  od.tier1_user_id, u.user_name AS reviewer_name, od.tier1_primary, od.tier1_action, od.tier1_at, od.tier2_user_id,
+  od.tier2_action, od.tier2_at,
+  CASE WHEN EXISTS (SELECT 1 FROM ap WHERE ap.scope_id = p.scope_id AND ap.trade_id = p.trade_id) THEN 'BRANCH_MANAGER'
+       WHEN u.branch_id = 0 THEN 'HEAD_OFFICE' ELSE 'NO_MATCH' END AS approval_source
+FROM pop p JOIN od ON od.scope_id = p.scope_id AND od.order_id = p.order_id LEFT JOIN app_user u ON u.user_id = od.tier1_user_id"""
+
 TRADE_RULE_MATCHES_SQL = _with(*_DEFAULT_CHAIN[:9]) + \
     "SELECT scope_id, sample_type, trade_id, rep_code, rule_id, rank, sub_rank, gross FROM best"
 
@@ -319,7 +332,9 @@ ranked AS (
   FROM sup s WHERE s.scope_id IN (SELECT scope_id FROM ok))
 SELECT scope_id, rep_code, sample_sequence, trade_id, rule_id, gross FROM ranked WHERE sample_sequence <= 3"""
 
-TRADE_SAMPLE_POPULATION_SQL = _with(*_DEFAULT_CHAIN) + """SELECT c.scope_id, c.sample_type, c.trade_id, c.rep_code,
+
+def ranked_population(period: tuple[str, str]) -> str:
+    return _with(*default_chain(period)) + """SELECT c.scope_id, c.sample_type, c.trade_id, c.rep_code,
   c.rule_id, c.rank, c.sub_rank, c.gross,
   row_number() OVER (PARTITION BY c.scope_id, c.sample_type, c.rep_code
                      ORDER BY c.rank, c.sub_rank NULLS FIRST, c.gross DESC, c.trade_id) AS sample_sequence,
@@ -330,6 +345,9 @@ TRADE_SAMPLE_POPULATION_SQL = _with(*_DEFAULT_CHAIN) + """SELECT c.scope_id, c.s
     AS selected
 FROM cand c LEFT JOIN gates g ON g.scope_id = c.scope_id AND g.sample_type = c.sample_type"""
 
+
+TRADE_SAMPLE_POPULATION_SQL = ranked_population(YTD)
+
 TRADE_SAMPLE_POPULATION_ORDER_SQL = f"""SELECT scope_id, sample_type, rep_code, trade_id, rank, sub_rank, gross, sample_sequence
 FROM ({TRADE_SAMPLE_POPULATION_SQL})"""
 

@@ -49,6 +49,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return folder
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder, for jobs that can't do without one."""
+    folder = checkpoint_dir(spark)
+    if not folder:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return folder.rstrip("/")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """``df`` written as Parquet to a new folder in the session's checkpoint folder, and read back.
 

@@ -3,14 +3,17 @@
 A result is written once, to a folder of its own.  It is written aside and
 renamed when complete, so a folder with its final name always holds a whole
 result, and a job lost midway leaves nothing that could be mistaken for one.
+Results that are written again and again are versions of one folder.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def _path(spark: SparkSession, path: str):
@@ -30,15 +33,57 @@ def folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(f.getPath().getName() for f in files.listStatus(target) if f.isDirectory()) if files.exists(target) else []
 
 
-def write_table(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
+def _write(df: DataFrame, path: str, order_by: Sequence[str], partition_by: Sequence[str]) -> None:
+    """Files in the order of ``order_by``, which begins with the partition columns."""
+    if order_by:
+        df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    df.write.partitionBy(*partition_by).parquet(path)
+
+
+def write_table(df: DataFrame, path: str, order_by: Sequence[str] = (), partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` to the new folder ``path``; its files are in the order of ``order_by``, each and together."""
     spark = df.sparkSession
     target, files = _path(spark, path)
     if files.exists(target):
         raise FileExistsError(path)
-    if order_by:
-        df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     aside = f"{path}-unfinished-{uuid.uuid4()}"
-    df.write.parquet(aside)
+    _write(df, aside, order_by, partition_by)
     if not files.rename(_path(spark, aside)[0], target):
         raise OSError(f"{path} could not be put in place")
+
+
+def read_table(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """A written table; its partition columns hold text, which Spark would otherwise read as numbers where it looks like them."""
+    found = spark.read.parquet(path).schema
+    text = StructType([StructField(f.name, StringType()) if f.name in partition_by else f for f in found])
+    return spark.read.schema(text).parquet(path)
+
+
+class Result(NamedTuple):
+    """Rows to write, the order of the files, and the columns that partition them."""
+
+    rows: DataFrame
+    order_by: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+
+
+def write_version(spark: SparkSession, folder: str, results: Iterable[tuple[str, Callable[[], Result]]]) -> str:
+    """Write results as the newest version in ``folder``, one after another; all come into place at once.
+
+    Each result is built when its turn comes.  Earlier versions stay as they
+    are, so readers of one never see rows of another.
+    """
+    aside = f"{folder}/unfinished-{uuid.uuid4()}"
+    for name, build in results:
+        result = build()
+        _write(result.rows, f"{aside}/{name}", result.order_by, result.partition_by)
+    version = f"{folder}/version-{len(versions(spark, folder)) + 1:06d}"
+    target, files = _path(spark, version)
+    if files.exists(target) or not files.rename(_path(spark, aside)[0], target):
+        raise OSError(f"{version} could not be put in place")
+    return version
+
+
+def versions(spark: SparkSession, folder: str) -> list[str]:
+    """The complete versions in ``folder``, the newest last."""
+    return [f"{folder}/{name}" for name in folders(spark, folder) if name.startswith("version-")]

@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditkit.session import checkpoint_dir
+from auditkit.session import shared_folder
 
 BATCH_COLUMN = "batch_id"
 
@@ -76,11 +76,4 @@ def stream_folder(spark: SparkSession, job: str, source: str) -> str:
     checkpoint and never reprocesses the files it has read.
     """
     digest = hashlib.sha1(f"{job}|{source}".encode()).hexdigest()[:16]
-    return f"{_root(spark)}/auditkit-streams/{job}-{digest}"
-
-
-def _root(spark: SparkSession) -> str:
-    folder = checkpoint_dir(spark)
-    if not folder:
-        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-    return folder.rstrip("/")
+    return f"{shared_folder(spark)}/auditkit-streams/{job}-{digest}"

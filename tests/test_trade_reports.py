@@ -37,7 +37,7 @@ def test_approval_labels_and_coverage(spark):
     reviews = [review(1, 1), review(2, 2, user_id=900), review(3, 3, user_id=555), review(4, 4, primary=0)]
     run = TradeSampling(base_tables(spark, trade=trades, order_review=reviews))
     labels = approval_labels(run.population, run.orders, run.grants, run.t.app_user).collect()
-    assert {r.trade_id: r.approval_class for r in labels} == {1: "BRANCH_MANAGER", 2: "HEAD_OFFICE", 3: "NO_MATCH", 4: "NO_MATCH"}
+    assert {r.trade_id: r.approval_source for r in labels} == {1: "BRANCH_MANAGER", 2: "HEAD_OFFICE", 3: "NO_MATCH", 4: "NO_MATCH"}
     assert tuple(run.approval_coverage().first())[1:] == (5, 4, 3, 1)
 
 
