@@ -94,6 +94,6 @@ def run_batch(t: Tables, out_dir: str, requests: DataFrame | None = None, as_of:
     for job, (scope, rows) in _jobs(t, reqs, as_of).items():
         if not exists(spark, f"{run}/{job}"):
             write_table(rows, f"{run}/{job}", ORDER[job], PARTITION)
-        outcomes.append(_outcome(job, scope, read_table(spark, f"{run}/{job}", PARTITION)))
+        outcomes.append(_outcome(job, scope, read_table(spark, f"{run}/{job}")))
     write_table(reduce(DataFrame.unionByName, outcomes), f"{run}/outcomes", ("job", "scope_id"))
-    return spark.read.parquet(f"{run}/outcomes")
+    return read_table(spark, f"{run}/outcomes")

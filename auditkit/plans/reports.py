@@ -84,4 +84,4 @@ def write_reports(t: Tables, folder: str, names: Iterable[str] | None = None, re
 
 def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A report of the newest version in ``folder``."""
-    return read_table(spark, f"{versions(spark, folder)[-1]}/{name}", REPORTS[name].partition_by)
+    return read_table(spark, f"{versions(spark, folder)[-1]}/{name}")

@@ -35,7 +35,7 @@ def store_candidates(t: Tables, folder: str, as_of: datetime, requests: DataFram
 
 def stored_candidates(spark: SparkSession, folder: str, as_of: datetime) -> DataFrame:
     """The newest stored candidates of the run at ``as_of``."""
-    return read_table(spark, f"{versions(spark, _run_folder(folder, as_of))[-1]}/candidates", ("scope_id",))
+    return read_table(spark, f"{versions(spark, _run_folder(folder, as_of))[-1]}/candidates")
 
 
 def _missing_because(run: str) -> Column:

@@ -13,7 +13,9 @@ from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+
+#: The folder of a written table that holds its schema; readers of the table pass it over.
+SCHEMA = "_schema"
 
 
 def _path(spark: SparkSession, path: str):
@@ -34,10 +36,11 @@ def folders(spark: SparkSession, path: str) -> list[str]:
 
 
 def _write(df: DataFrame, path: str, order_by: Sequence[str], partition_by: Sequence[str]) -> None:
-    """Files in the order of ``order_by``, which begins with the partition columns."""
+    """Files in the order of ``order_by``, which begins with the partition columns, and the schema, which no rows may have left behind."""
     if order_by:
         df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     df.write.partitionBy(*partition_by).parquet(path)
+    df.sparkSession.createDataFrame([], df.schema).write.parquet(f"{path}/{SCHEMA}")
 
 
 def write_table(df: DataFrame, path: str, order_by: Sequence[str] = (), partition_by: Sequence[str] = ()) -> None:
@@ -52,11 +55,9 @@ def write_table(df: DataFrame, path: str, order_by: Sequence[str] = (), partitio
         raise OSError(f"{path} could not be put in place")
 
 
-def read_table(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """A written table; its partition columns hold text, which Spark would otherwise read as numbers where it looks like them."""
-    found = spark.read.parquet(path).schema
-    text = StructType([StructField(f.name, StringType()) if f.name in partition_by else f for f in found])
-    return spark.read.schema(text).parquet(path)
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A written table with the schema that it was written with, also where it has no rows or its partitions look like numbers."""
+    return spark.read.schema(spark.read.parquet(f"{path}/{SCHEMA}").schema).parquet(path)
 
 
 class Result(NamedTuple):

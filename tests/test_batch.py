@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from auditkit.operators.scope import default_requests
 from auditkit.plans.batch import batch_outcomes, last_run, run_batch
 from auditkit.plans.population import PopulationOptions
+from auditkit.sources.sinks import read_table
 from auditkit.sources.tables import Tables
 
 
@@ -20,10 +21,10 @@ def test_reruns_equal_fresh_results(spark, data_dir, scratch):
     run = last_run(spark, out)
     assert sorted(map(tuple, batch_outcomes(t).collect())) == first
     for job in ("trade_sample", "kyc_change_sample", "leveraged_plans"):
-        assert spark.read.parquet(os.path.join(run, job)).count() == sum(r[3] for r in first if r[0] == job)
+        assert read_table(spark, os.path.join(run, job)).count() == sum(r[3] for r in first if r[0] == job)
     keys = ["scope_id", "sample_type", "rep_code", "sample_sequence"]
-    stored = spark.read.parquet(os.path.join(run, "trade_sample")).withColumn("file", F.input_file_name())
-    rows = [tuple(r[k] for k in keys) for r in stored.orderBy("file", F.monotonically_increasing_id()).collect()]
+    stored = read_table(spark, os.path.join(run, "trade_sample")).withColumn("file", F.input_file_name())
+    rows = [tuple(r[k] for k in keys) for r in stored.orderBy("scope_id", "file", F.monotonically_increasing_id()).collect()]
     assert rows == sorted(rows)
 
     # The same run, stopped before its last table and its outcomes.
