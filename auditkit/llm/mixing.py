@@ -54,43 +54,61 @@ def source_targets(sizes: DataFrame, weights: DataFrame, repeats: int = REPEATS)
     return levels.select("source", "source_size", F.least("limit", F.col("weight") * level).alias("target"))
 
 
-def fair_queue(documents: DataFrame, size: Column, weights: DataFrame | None = None, id_col: str = "doc_id",
-               source_col: str = "source", repeats: int = REPEATS, seed: int = 0) -> DataFrame:
-    """How often the mix takes each document, and when.
+def _row_hashes(documents: DataFrame, seed: int) -> list[Column]:
+    """Two numbers that stand for the content of a row; a column of a map type has no part in them."""
+    columns = [F.col(f"`{f.name}`") for f in documents.schema if "map<" not in f.dataType.simpleString()]
+    return [F.xxhash64(F.lit(seed + i), *columns) for i in range(2)]
 
-    Returns doc_id, source, size, source_size, target (its source's), copies and
-    first_time, the virtual time of the first copy; the next follow at steps of
-    source_size / target.  ``weights`` has columns source and weight above
-    zero; sources without a weight are left out.  A null source is a source.
-    Documents of size zero are taken once where their turn comes.
-    """
-    draw = F.xxhash64(F.col(id_col), F.lit(seed))
-    sizes = documents.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), size.cast("long").alias("size"), draw.alias("draw"))
+
+def _queued(sizes: DataFrame, weights: DataFrame | None, repeats: int) -> DataFrame:
+    """``sizes`` (doc_id, source, size, draw, check) with source_size, target, copies and first_time."""
     sizes = sizes.withColumn("slice", F.shiftright("draw", 52))
     slices = sizes.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("earlier", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)))
     targets = source_targets(sizes, cycled_weights(sizes) if weights is None else weights, repeats)
     of_slice = slices.select(F.col("source").alias("of_source"), F.col("slice").alias("of_slice"), "earlier").join(
-        F.broadcast(targets), F.col("of_source").eqNullSafe(F.col("source"))).drop("source")
+        targets, F.col("of_source").eqNullSafe(F.col("source"))).drop("source")
     queued = sizes.join(of_slice, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("slice") == F.col("of_slice")))
-    in_slice = Window.partitionBy("source", "slice").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    sent = F.col("earlier") + F.sum("size").over(in_slice)
-    queued = queued.withColumn("sent", sent)
+    in_slice = Window.partitionBy("source", "slice").orderBy("draw", "check", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    queued = queued.withColumn("sent", F.col("earlier") + F.sum("size").over(in_slice))
     # Copy k leaves when k * source_size + sent words are out; the mix takes what has left by the target.
     copies = F.floor((F.col("target") - F.col("sent")) / F.nullif("source_size", F.lit(0))) + 1
-    copies = F.greatest(F.lit(0), F.least(F.lit(repeats), F.coalesce(copies, F.lit(1)))).cast("int")
-    return queued.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"),
-                         F.coalesce(F.col("sent") / F.nullif("target", F.lit(0.0)), F.lit(0.0)).alias("first_time"))
+    most = F.when(F.col("size") == 0, 1).otherwise(repeats)
+    copies = F.greatest(F.lit(0), F.least(most, F.coalesce(copies, F.lit(1)))).cast("int")
+    return queued.withColumn("copies", copies).withColumn("first_time", F.coalesce(F.col("sent") / F.nullif("target", F.lit(0.0)), F.lit(0.0)))
+
+
+def fair_queue(documents: DataFrame, size: Column, weights: DataFrame | None = None, id_col: str = "doc_id",
+               source_col: str = "source", repeats: int = REPEATS, seed: int = 0) -> DataFrame:
+    """How often the mix takes each document, and when.
+
+    Returns doc_id, source, size, source_size, target (its source's), copies and
+    first_time, the virtual time of the first copy; the next follow at steps of
+    source_size / target.  ``weights`` has columns source and weight above
+    zero; sources without a weight are left out.  A null source is a source.
+    Documents of size zero are taken once where their turn comes.  Rows are
+    queued one by one, whatever their ids.
+    """
+    draw, check = _row_hashes(documents, seed)
+    sizes = documents.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), size.cast("long").alias("size"), draw.alias("draw"), check.alias("check"))
+    return _queued(sizes, weights, repeats).select("doc_id", "source", "size", "source_size", "target", "copies", "first_time")
 
 
 def mixed(documents: DataFrame, size: Column, weights: DataFrame | None = None, id_col: str = "doc_id",
           source_col: str = "source", repeats: int = REPEATS, seed: int = 0) -> DataFrame:
-    """The rows of ``documents`` that the mix takes, once for each copy, range-sorted by virtual time."""
-    queue = fair_queue(documents, size, weights, id_col, source_col, repeats, seed).where("copies > 0").dropDuplicates(["doc_id"])
-    key, time = free_name(documents, "queued_id"), free_name(documents, "virtual_time")
-    times = F.transform(F.sequence(F.lit(0), F.col("copies") - 1), lambda k: F.col("first_time") + F.coalesce(k * F.col("source_size") / F.nullif("target", F.lit(0.0)), F.lit(0.0)))
-    queue = queue.select(F.col("doc_id").alias(key), times.alias(time))
-    taken = documents.join(queue, F.col(id_col).eqNullSafe(F.col(key)))
-    taken = taken.withColumn(time, F.explode(time))
+    """The rows of ``documents`` that the mix takes, once for each copy, range-sorted by virtual time.
+
+    Rows are told apart by their whole content, so missing and repeated ids
+    change nothing; equal rows are taken as often as their places ask for.
+    """
+    draw, check, time = (free_name(documents, name) for name in ("row_draw", "row_check", "virtual_time"))
+    one, two = _row_hashes(documents, seed)
+    rows = documents.withColumns({draw: one, check: two})
+    sizes = rows.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), size.cast("long").alias("size"), F.col(draw).alias("draw"), F.col(check).alias("check"))
+    queue = _queued(sizes, weights, repeats).where("copies > 0")
+    step = F.coalesce(F.col("source_size") / F.nullif("target", F.lit(0.0)), F.lit(0.0))
+    times = F.transform(F.sequence(F.lit(0), F.col("copies") - 1), lambda k: F.col("first_time") + k * step)
+    queue = queue.select(F.col("draw").alias(draw), F.col("check").alias(check), F.explode(times).alias(time))
+    taken = rows.dropDuplicates([draw, check]).join(queue, [draw, check])
     return taken.repartitionByRange(F.col(time), F.col(id_col)).sortWithinPartitions(time, id_col).select(*documents.columns)

@@ -36,7 +36,7 @@ class Regions:
     content: np.ndarray
 
 
-def _scrambled(values: np.ndarray) -> np.ndarray:
+def scrambled(values: np.ndarray) -> np.ndarray:
     """A bijection on 64-bit values that spreads them evenly."""
     values = (values ^ (values >> np.uint64(32))) * _MIX
     values = (values ^ (values >> np.uint64(32))) * _MIX
@@ -57,7 +57,7 @@ def sequence_hashes(values: np.ndarray, length: int) -> np.ndarray:
                 out = out[: len(piece) - done] * power + piece[done:] if done else piece
             done += size
         if done == length:
-            return _scrambled(out[:n])
+            return scrambled(out[:n])
         piece = piece[: len(piece) - size] * power + piece[size:]
         power = np.uint64(int(power) ** 2 % (1 << 64))
         size *= 2
@@ -115,4 +115,4 @@ def content_hashes(values: np.ndarray, start: np.ndarray, length: np.ndarray) ->
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _powers("base", _BASE, len(values)), out=sums[1:])
     inverse = _powers("inverse", _BASE_INVERSE, len(values) + 1)[start]
-    return _scrambled((sums[start + length] - sums[start]) * inverse + length.astype(np.uint64))
+    return scrambled((sums[start + length] - sums[start]) * inverse + length.astype(np.uint64))

@@ -22,8 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditkit.llm.columns import free_name
-from auditkit.llm.regions import BYTE_VALUES, content_hashes
-from auditkit.llm.words import Words, find_words, text_slices
+from auditkit.llm.words import Words, find_words, run_hashes, text_slices
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -113,7 +112,7 @@ def _repeated_lines(words: Words) -> np.ndarray:
     with_word = np.searchsorted(words.first, end) > np.searchsorted(words.first, start)
     start, end = start[with_word], end[with_word]
     text = np.searchsorted(words.text_bounds, start, "right") - 1
-    hashes = content_hashes(BYTE_VALUES[words.raw], start, end - start)
+    hashes = run_hashes(words.raw, start, end - start)
     order = np.lexsort((hashes, text))
     again = (hashes[order[1:]] == hashes[order[:-1]]) & (text[order[1:]] == text[order[:-1]])
     return np.bincount(text[order[1:]][again], minlength=len(words.text_bounds) - 1)

@@ -2,12 +2,16 @@
 
 Byte-level BPE never joins a word to the white space or punctuation after it.
 Texts are therefore cut there, and only cuts that a task has not met yet go
-through the tokenizer.  The ids are those of the whole text.
+through the tokenizer.  The ids are those of the whole text.  A string that
+names a special token, like ``<|endoftext|>``, is a cut of its own and gets the
+id of that token, as the tokenizer does it.
 """
 
 from __future__ import annotations
 
 import os
+import re
+import secrets
 from functools import lru_cache
 from itertools import chain
 
@@ -15,8 +19,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from auditkit.llm.regions import BYTE_VALUES, content_hashes
-from auditkit.llm.words import text_bytes
+from auditkit.llm.words import run_hashes, text_bytes
 
 #: Distinct cuts that a task remembers before it starts anew.
 REMEMBERED = 2_000_000
@@ -36,11 +39,14 @@ def default_tokenizer() -> str:
 
 
 class TokenEncoder:
-    """Encodes columns of texts; strings of special tokens count as ordinary text."""
+    """Encodes columns of texts, each as the tokenizer encodes it without adding special tokens."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = re.compile(b"|".join(map(re.escape, added))) if added else None
+        # Cuts are known by their hashes; nobody can prepare texts that collide under a seed drawn here.
+        self.seed = secrets.randbits(63)
         self._forget()
 
     def _forget(self) -> None:
@@ -63,6 +69,12 @@ class TokenEncoder:
         self.place = np.concatenate([self.place, place])[order]
         self.count = np.concatenate([self.count, count])[order]
 
+    def _added_tokens(self, raw: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int]]:
+        """Where texts name tokens that are never split; the end of one text and the beginning of the next name none."""
+        if not self.added or not self.added.search(raw):
+            return []
+        return [m.span() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()) for m in self.added.finditer(raw, a, b)]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids begin and end; null has none."""
         raw, bounds = text_bytes(texts)
@@ -70,9 +82,13 @@ class TokenEncoder:
             return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
         begins = _cut_places(raw)
         begins[bounds[:-1][bounds[:-1] < len(raw)]] = True
+        for a, b in self._added_tokens(raw, bounds):
+            begins[a : b + 1] = False
+            begins[a] = True
+            begins[b : b + 1] = True
         start = np.flatnonzero(begins)
         length = np.diff(np.append(start, len(raw)))
-        hashes, first, of = np.unique(content_hashes(BYTE_VALUES[raw], start, length), return_index=True, return_inverse=True)
+        hashes, first, of = np.unique(run_hashes(raw, start, length, self.seed), return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
             self._forget()
         at = np.searchsorted(self.known, hashes)

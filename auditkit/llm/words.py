@@ -12,8 +12,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
-from auditkit.llm.regions import BYTE_VALUES, content_hashes
+from auditkit.llm.regions import scrambled
 
 #: A word and a gap as regular expressions that Java and Python read alike.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -32,6 +33,34 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+#: Masks that keep the first 0 to 8 bytes of a number.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+#: Steps of eight bytes that all runs take together; what is left of longer ones is hashed run by run.
+_STEPS = 32
+
+
+def run_hashes(raw: np.ndarray, start: np.ndarray, length: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A 64-bit value for each run of bytes ``raw[start:start + length]``.
+
+    Eight bytes at a time are mixed into the value, which is scrambled after
+    each step, so no pattern in a text makes values collide.  Runs of up to
+    eight bytes differ whenever their lengths are equal and their bytes are not.
+    """
+    values = scrambled(length.astype(np.uint64) + np.uint64(seed))
+    padded = np.append(raw, np.zeros(8, np.uint8))
+    eights = np.ndarray(len(raw) + 1, np.dtype("<u8"), padded, strides=(1,))
+    active, at, left = np.arange(len(start)), start.astype(np.int64), length.astype(np.int64)
+    for _ in range(_STEPS):
+        values[active] = scrambled(values[active] ^ (eights[at] & _FIRST_BYTES[np.minimum(left, 8)]))
+        more = left > 8
+        if not more.any():
+            return values
+        active, at, left = active[more], at[more] + 8, left[more] - 8
+    rest = [xxhash.xxh3_64_intdigest(padded[a : a + n], seed) for a, n in zip(at.tolist(), left.tolist())]
+    values[active] = scrambled(values[active] ^ np.array(rest, np.uint64))
+    return values
+
+
 @dataclass(frozen=True)
 class Words:
     """``first`` and ``end``: bytes of each word in ``raw``.  ``bounds``: words of text i are bounds[i] to bounds[i + 1]."""
@@ -44,7 +73,7 @@ class Words:
 
     def values(self) -> np.ndarray:
         """A 64-bit value for each word, the same in every task."""
-        return content_hashes(BYTE_VALUES[self.raw], self.first, self.end - self.first)
+        return run_hashes(self.raw, self.first, self.end - self.first)
 
 
 def find_words(texts: pa.Array) -> Words:

@@ -68,3 +68,16 @@ def test_empty_table_and_missing_values(spark):
     assert [(r.size, r.target) for r in fair_queue(odd, word_count("text")).collect()] == [(0, 0.0)] * 3
     assert mixed(odd, word_count("text")).count() == 3
     assert mixed(odd.where(F.lit(False)), word_count("text")).count() == 0
+
+
+def test_rows_without_an_id_and_repeated_ids_meet_the_targets(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice([None, None, 1, 2, i]), rng.choice("abc"), " ".join(f"w{i}" for _ in range(rng.choice([1, 5, 9]))), "x") for i in range(1200)]
+    rows += [(None, "a", "the same words", "x")] * 300 + [(None, "b", "", "y"), (7, "b", None, "y")]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, text string, row_draw string")
+    blend = mixed(documents, word_count("text"))
+    assert blend.columns == documents.columns
+    taken = {r.source: r.words for r in blend.groupBy("source").agg(F.sum(word_count("text")).alias("words")).collect()}
+    target = {r.source: r.target for r in fair_queue(documents, word_count("text")).collect()}
+    assert all(target[s] - 9 <= taken[s] <= target[s] + 1e-6 for s in target)
+    assert blend.where("row_draw = 'y'").count() <= 2
