@@ -14,6 +14,8 @@ product with the first one still needs.
 
 Every pair that is found is verified by its cosine in double precision.  A pair
 that shares several filters counts in the first of them alone.
+
+Equal vectors take part as one, with their number, however many they are.
 """
 
 from __future__ import annotations
@@ -111,7 +113,8 @@ def _compared(cosine: float):
             shares[row[earlier], place] = 1
             near &= (shares @ shares.T) == 0
         ids = cell["vec_id"].combine_chunks()
-        return pa.table({"vec_id": ids.take(pa.array(chosen)), "links": near.sum(1)[joined].astype(np.int64), "other": ids.take(pa.array(smallest))})
+        links = (near[joined] * cell["times"].to_numpy()).sum(1)
+        return pa.table({"vec_id": ids.take(pa.array(chosen)), "links": links.astype(np.int64), "other": ids.take(pa.array(smallest))})
     return run
 
 
@@ -127,10 +130,15 @@ def near_duplicate_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector
     """
     rows = embeddings.select(F.col(id_col).alias("vec_id"), F.col(group_col).alias("label"), F.col(vector_col).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = rows.where(F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0) & F.col("vec_id").isNotNull())
-    codes = _filter_codes(usable.count(), filters)
+    compared = F.coalesce(F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0) & F.col("vec_id").isNotNull(), F.lit(False))
+    same = ["one_hash", "two_hash"]
+    usable = rows.where(compared).withColumns({name: F.xxhash64(F.lit(i), "label", "vector") for i, name in enumerate(same)})
+    distinct = materialized(usable.groupBy(*same).agg(
+        F.min("vec_id").alias("vec_id"), F.first("label").alias("label"), F.first("vector").alias("vector"), F.count("*").alias("times")))
+    codes = _filter_codes(distinct.count(), filters)
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
-    found = materialized(usable.mapInArrow(_filters_of(codes, filters, seed), f"vec_id {kinds['vec_id']}, label {kinds['label']}, vector array<double>, filters array<long>"))
+    found = materialized(distinct.drop(*same).mapInArrow(
+        _filters_of(codes, filters, seed), f"vec_id {kinds['vec_id']}, label {kinds['label']}, vector array<double>, times long, filters array<long>"))
     cells = found.withColumn("size", F.size("vector")).withColumn("filter", F.explode("filters"))
     keys = ["label", "size", "filter"]
     blocks = cells.groupBy(*keys).count().where("count > 1").select(*keys, F.ceil(F.col("count") / block).alias("blocks"))
@@ -139,9 +147,10 @@ def near_duplicate_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector
     cells = cells.withColumn("one", F.least("block", "other")).withColumn("two", F.greatest("block", "other"))
     links = materialized(cells.groupBy("label", "size", "filter", "one", "two").applyInArrow(
         _compared(cosine), f"vec_id {kinds['vec_id']}, links long, other {kinds['vec_id']}"))
-    counts = links.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
+    counts = links.groupBy("vec_id").agg(F.sum("links").alias("others"))
     components = connected_components(links.where("vec_id != other"), "vec_id", "other")
-    joined = rows.select("vec_id").join(counts, "vec_id", "left").join(components, F.col("vec_id") == F.col("node"), "left")
-    component = F.coalesce("component", "vec_id")
-    return joined.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
-                         F.col("vec_id").eqNullSafe(component).alias("kept"))
+    grouped = distinct.select(*same, "vec_id", "times").join(counts, "vec_id", "left").join(components, F.col("vec_id") == F.col("node"), "left")
+    grouped = grouped.select(*same, (F.coalesce("others", F.lit(0)) + F.col("times") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+    alone = rows.where(~compared).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    out = usable.select("vec_id", *same).join(grouped, same).select("vec_id", "n_links", "component_id").unionByName(alone)
+    return out.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

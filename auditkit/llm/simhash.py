@@ -13,7 +13,8 @@ them, so two fingerprints that differ only there agree in table v: none of the
 
 Fingerprints that agree in a table are compared in groups of bounded size.  A
 larger group is dealt out anew by more bits: positions are dealt into r + 1
-parts, and r different bits leave one part equal.
+parts, and r different bits leave one part equal.  What is still large when all
+parts are used is compared block by block.
 """
 
 from __future__ import annotations
@@ -96,6 +97,19 @@ def _links_within(distance: int):
     return run
 
 
+def _linked(rows: DataFrame, keys: list[str], distance: int) -> DataFrame:
+    members = rows.groupBy(*keys).agg(F.collect_list("fingerprint").alias("members")).select("members")
+    return materialized(members.mapInArrow(_links_within(distance), "high long, low long").distinct())
+
+
+def _in_blocks(keyed: DataFrame, sizes: DataFrame, group: int) -> DataFrame:
+    """Groups above the limit cut into blocks; each pair of blocks (``one``, ``two``) is a group of its own."""
+    large = sizes.where(F.col("count") > group).select("fixed", "key", F.ceil(F.col("count") / group).alias("blocks"))
+    rows = keyed.join(large, ["fixed", "key"]).withColumn("block", F.pmod(F.xxhash64("fingerprint"), "blocks"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return rows.withColumn("one", F.least("block", "other")).withColumn("two", F.greatest("block", "other"))
+
+
 def near_fingerprints(fingerprints: DataFrame, distance: int = 3, group: int = GROUP) -> DataFrame:
     """Links (high, low) that connect all values of column ``fingerprint`` at most ``distance`` bits apart.
 
@@ -107,12 +121,11 @@ def near_fingerprints(fingerprints: DataFrame, distance: int = 3, group: int = G
     while True:
         keyed = keyed.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("fixed")))
         sizes = keyed.groupBy("fixed", "key").count().where("count > 1")
-        # Once all digits are used, so few bits are free that no group can be large.
         last = (distance + 1) ** level >= BITS
-        fitting = keyed.join(sizes if last else sizes.where(F.col("count") <= group), ["fixed", "key"], "left_semi")
-        members = fitting.groupBy("fixed", "key").agg(F.collect_list("fingerprint").alias("members")).select("members")
-        links.append(materialized(members.mapInArrow(_links_within(distance), "high long, low long").distinct()))
+        fitting = keyed.join(sizes.where(F.col("count") <= group), ["fixed", "key"], "left_semi")
+        links.append(_linked(fitting, ["fixed", "key"], distance))
         if last:
+            links.append(_linked(_in_blocks(keyed, sizes, group), ["fixed", "key", "one", "two"], distance))
             break
         keyed = materialized(keyed.join(sizes.where(F.col("count") > group), ["fixed", "key"], "left_semi"))
         if keyed.isEmpty():

@@ -47,6 +47,13 @@ def test_one_link_joins_two_groups_of_copies(spark, block):
     assert {r.vec_id: r.component_id for r in found} == {i: i // 100 * 100 for i, *_ in rows}
 
 
+def test_very_many_equal_vectors(spark):
+    vector = "transform(sequence(1, 64), i -> double(IF(id % 3 = 0, cos(i), sin(i * i))))"
+    table = spark.range(100_000).selectExpr("id AS vec_id", f"{vector} AS embedding", "1 AS label")
+    groups = near_duplicate_vectors(table).groupBy("component_id", "n_links").count().collect()
+    assert sorted(map(tuple, groups)) == [(0, 33_333, 33_334), (1, 66_665, 66_666)]
+
+
 @pytest.mark.parametrize("rows", [10_000, 10_000_000, 1_000_000_000])
 @pytest.mark.parametrize("size", [4, 8, 16, 64])
 def test_close_vectors_share_a_filter_in_tables_of_any_size(rows, size):

@@ -67,6 +67,15 @@ def test_close_fingerprints_are_linked_and_no_others(spark, group):
     assert classes(values, [tuple(r) for r in found]) == classes(values, close)
 
 
+def test_many_fingerprints_that_differ_in_few_places(spark):
+    # All combinations of twelve bits: every one has neighbours, so no choice of fixed bits makes small groups.
+    places = [0, 1, 2, 3, 16, 17, 18, 19, 32, 33, 34, 35]
+    values = [sum(1 << p for i, p in enumerate(places) if n >> i & 1) for n in range(1 << 12)]
+    found = near_fingerprints(spark.createDataFrame([(v,) for v in values], "fingerprint long"), group=64)
+    components = connected_components(found, "high", "low").collect()
+    assert {r.node: r.component for r in components} == dict.fromkeys(values, 0)
+
+
 def test_groups_with_missing_repeated_and_empty_rows(spark):
     text = " ".join(f"word{i}" for i in range(400))
     rows = [(5, text, 1), (3, text + " more", 1), (9, "a b c d e", 1), (9, "a b c d e", 1), (7, None, 1), (8, "", 1),
