@@ -20,6 +20,7 @@ from auditkit.operators.scope import all_branch_requests, default_requests, reso
 from auditkit.plans import approvals, profiles, quality
 from auditkit.plans.batch import batch_outcomes
 from auditkit.plans.blotter import trade_blotter as _trade_blotter
+from auditkit.plans.blotter import trade_blotter_profiles as _blotter_profiles
 from auditkit.plans.directory import approver_directory as _approver_directory
 from auditkit.plans.kyc import KycSampling, KycSettings
 from auditkit.plans.leverage import branch_listing_scope
@@ -228,6 +229,10 @@ def trade_blotter(spark: SparkSession, base: str) -> DataFrame:
     return _trade_blotter(_tables(spark, base), as_of=DEFAULT_AS_OF)
 
 
+def trade_blotter_profiles(spark: SparkSession, base: str) -> DataFrame:
+    return _blotter_profiles(_tables(spark, base), as_of=DEFAULT_AS_OF)
+
+
 # -- KYC -------------------------------------------------------------------------
 
 def _kyc(spark: SparkSession, base: str, **kw) -> KycSampling:
@@ -350,21 +355,24 @@ def client_rep_mismatch(spark: SparkSession, base: str) -> DataFrame:
 
 # -- incremental tables --------------------------------------------------------------
 
-def _stream_paths(spark: SparkSession, job: str, source: str):
+def _stream_paths(spark: SparkSession, job: str, source: str, *settings: str):
+    """Table and checkpoint of a streaming job; other settings or a replaced source file start a new table."""
     from auditkit.streaming.jobs import StreamPaths
-    from auditkit.streaming.tables import stream_folder
+    from auditkit.streaming.tables import file_stamp, stream_folder
 
-    folder = stream_folder(spark, job, source)
+    folder = stream_folder(spark, job, source, file_stamp(spark, source), *settings)
     return StreamPaths(table=f"{folder}/table", checkpoint=f"{folder}/checkpoint")
 
 
 def trade_population_incremental(spark: SparkSession, base: str) -> DataFrame:
     from auditkit.sources.tables import table_path
     from auditkit.streaming import jobs as streams
+    from auditkit.streaming.tables import file_stamp
 
     t = _tables(spark, base)
     source = table_path(base, "trade")
-    paths = _stream_paths(spark, "trade_population", source)
+    joined = ("branch_office", "client", "account_plan", "fund_series", "code_label", "advisor", "plan_kyc")
+    paths = _stream_paths(spark, "trade_population", source, str(DEFAULT_AS_OF), *(file_stamp(spark, table_path(base, name)) for name in joined))
     streams.trade_population_stream(t, streams.read_stream(spark, source, "trade"), paths, DEFAULT_AS_OF)
     return streams.read_population_table(spark, paths.table)
 

@@ -50,6 +50,7 @@ ORACLE_SQL: dict[str, str] = {
     "approval_coverage_report": ts.APPROVAL_COVERAGE_REPORT_SQL,
     "rule_hit_counts": ts.RULE_HIT_COUNTS_SQL,
     "trade_blotter": ts.TRADE_BLOTTER_SQL,
+    "trade_blotter_profiles": cs.TRADE_BLOTTER_PROFILES_SQL,
     "kyc_material_changes": ks.KYC_MATERIAL_CHANGES_SQL,
     "kyc_change_events": ks.KYC_CHANGE_EVENTS_SQL,
     "kyc_branch_gate": ks.KYC_BRANCH_GATE_SQL,

@@ -140,6 +140,18 @@ def _grant_match(reviewed: DataFrame, grants: DataFrame) -> DataFrame:
     ).drop("_e_scope", "_e_branch", "_e_user", "_e_rep", "_z_scope", "_z_branch", "_z_user", "_z_rep")
 
 
+def judged_trades(population: DataFrame, orders: DataFrame, grants: DataFrame) -> DataFrame:
+    """Every population trade with its order's kept version, NULL where it has none, and whether that approves it.
+
+    Trades without an order are spread over all tasks of the join.
+    """
+    o = orders.select(F.col("scope_id").alias("_scope"), F.col("order_id").alias("_order"), "review_id", "order_branch_id", *REVIEW_COLUMNS)
+    spread = F.coalesce("order_id", F.xxhash64("trade_id"))
+    same = (F.col("scope_id") == F.col("_scope")) & (F.col("_spread") == F.col("_order")) & (F.col("order_id") == F.col("_order"))
+    rows = population.select("scope_id", "trade_id", "order_id", "rep_id").withColumn("_spread", spread).join(o, same, "left")
+    return _grant_match(rows.drop("_scope", "_order", "_spread"), grants).withColumnRenamed("_matched", "approved")
+
+
 def approved_trades(population: DataFrame, orders: DataFrame, grants: DataFrame, app_user: DataFrame) -> DataFrame:
     """Population rows whose order's primary tier-1 reviewer has authority at the order's branch.
 

@@ -19,7 +19,7 @@ from auditkit.operators import lookups
 from auditkit.operators.rules import POPULATION_CODES_13
 from auditkit.operators.scope import default_requests, resolve_scope
 from auditkit.plans.population import PopulationOptions, trade_population
-from auditkit.plans.profiles import with_client_kyc_labels
+from auditkit.plans.profiles import GOAL_REPORT_ORDER, RISK_COLUMNS, plan_goal_profile, plan_risk_profile, with_client_kyc_labels
 from auditkit.sources.tables import Tables
 
 BLOTTER_COLUMNS = (
@@ -72,3 +72,12 @@ def trade_blotter(t: Tables, requests: DataFrame | None = None, as_of: datetime
         batch.alias("batch_entry"),
         F.when(batch, F.lit(people.BATCH_USER_LABEL)).otherwise(F.col("_user_name")).alias("entry_user"),
     )
+
+
+def trade_blotter_profiles(t: Tables, requests: DataFrame | None = None, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The blotter with the risk allocation and the objectives of each trade's plan beside its product's risk."""
+    plans = t.account_plan.select("plan_id", "plan_kyc_id")
+    for profile in (plan_risk_profile(t.plan_kyc), plan_goal_profile(t.plan_kyc)):
+        plans = lookups.join_optional(plans, profile.withColumnRenamed("plan_kyc_id", "_profile"), "plan_kyc_id", "_profile")
+    return trade_blotter(t, requests, as_of).join(plans.drop("plan_kyc_id"), "plan_id").select(
+        *BLOTTER_COLUMNS, *RISK_COLUMNS.values(), *GOAL_REPORT_ORDER)

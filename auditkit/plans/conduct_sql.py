@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from auditkit.plans.kyc_sql import EVENTS, MATERIAL
-from auditkit.plans.trade_sample_sql import LOOKUPS, REQUESTS_GROUP, SCOPE, YTD, _with, orders_after_filter, population, ranked_population
+from auditkit.plans.profiles_sql import PLAN_GOAL_PROFILE_SQL, PLAN_RISK_PROFILE_SQL
+from auditkit.plans.trade_sample_sql import TRADE_BLOTTER_SQL, LOOKUPS, REQUESTS_GROUP, SCOPE, YTD, _with, orders_after_filter, population, ranked_population
 
 _POPULATION = (REQUESTS_GROUP, SCOPE, LOOKUPS, population(YTD))
 
@@ -107,3 +108,8 @@ SELECT scope_id, sample_type, trade_id, rep_code,
   earlier_rule_id, later_rule_id, earlier_sequence, later_sequence
 FROM pairs
 WHERE before <> after OR (before AND after AND (earlier_rule_id <> later_rule_id OR earlier_sequence <> later_sequence))"""
+
+TRADE_BLOTTER_PROFILES_SQL = f"""WITH listed AS ({TRADE_BLOTTER_SQL}), risks AS ({PLAN_RISK_PROFILE_SQL}), goals AS ({PLAN_GOAL_PROFILE_SQL})
+SELECT listed.*, risks.* EXCLUDE (plan_kyc_id), goals.* EXCLUDE (plan_kyc_id)
+FROM listed JOIN account_plan p ON p.plan_id = listed.plan_id
+LEFT JOIN risks ON risks.plan_kyc_id = p.plan_kyc_id LEFT JOIN goals ON goals.plan_kyc_id = p.plan_kyc_id"""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from auditkit.functions.periods import DEFAULT_AS_OF
 from auditkit.operators.scope import default_requests, individual_requests, resolve_scope
 from auditkit.plans.approvals import approver_grants
-from auditkit.plans.blotter import trade_blotter
+from auditkit.plans.blotter import trade_blotter, trade_blotter_profiles
 from auditkit.plans.directory import approver_directory
 from auditkit.plans.kyc import KycSampling, KycSettings
 from auditkit.plans.leverage import leveraged_plans
@@ -55,6 +55,7 @@ REPORTS: dict[str, Report] = {
     "trade_sample_rolling": Report(_sample("rolling"), SAMPLE_ORDER),
     "trade_sample_basic": Report(_sample("basic"), SAMPLE_ORDER),
     "trade_blotter": Report(lambda t, requests, as_of: trade_blotter(t, requests, as_of), ("scope_id", "traded_at", "trade_id")),
+    "trade_blotter_profiles": Report(lambda t, requests, as_of: trade_blotter_profiles(t, requests, as_of), ("scope_id", "traded_at", "trade_id")),
     "kyc_change_sample": Report(lambda t, requests, as_of: KycSampling(t, requests, KycSettings(as_of=as_of)).sample, KYC_ORDER),
     "kyc_sample_report": Report(lambda t, requests, as_of: KycSampling(t, requests, KycSettings(as_of=as_of)).report, KYC_ORDER),
     "leveraged_plans": Report(

@@ -325,15 +325,13 @@ class TradeSampling:
         """Per scope: population, trades with a kept order version, primary-reviewed, approved."""
         if self.settings.orders is None:
             raise ValueError("this preset has no approval step")
-        pop = self.population.groupBy("scope_id").agg(F.count("*").alias("population"))
-        reviewed = approvals.reviewed_trades(self.population, self.orders)
-        rev = reviewed.groupBy("scope_id").agg(
-            F.count("*").alias("with_order"),
-            F.count(F.when(F.col("tier1_user_id").isNotNull() & (F.col("tier1_primary") == 1), 1)).alias("primary_reviewed"),
-        )
-        appr = self.approved.groupBy("scope_id").agg(F.count("*").alias("approved"))
-        scopes = self.scope.accepted.select("scope_id")
-        out = scopes.join(pop, "scope_id", "left").join(rev, "scope_id", "left").join(appr, "scope_id", "left")
+        judged = approvals.judged_trades(self.population, self.orders, self.grants)
+        reviewed = F.col("review_id").isNotNull()
+        counts = judged.groupBy("scope_id").agg(
+            F.count("*").alias("population"), F.count(F.when(reviewed, 1)).alias("with_order"),
+            F.count(F.when(reviewed & F.col("tier1_user_id").isNotNull() & (F.col("tier1_primary") == 1), 1)).alias("primary_reviewed"),
+            F.count(F.when(F.col("approved"), 1)).alias("approved"))
+        out = self.scope.accepted.select("scope_id").join(counts, "scope_id", "left")
         return out.select(
             "scope_id",
             *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)

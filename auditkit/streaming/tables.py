@@ -69,11 +69,19 @@ def compact(spark: SparkSession, path: str, target: str, keys: Sequence[str], ra
     write_batch(current, target, 0)
 
 
-def stream_folder(spark: SparkSession, job: str, source: str) -> str:
+def file_stamp(spark: SparkSession, path: str) -> str:
+    """Size and time of a single file, which change when it is replaced; nothing for a folder, which grows by new files."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hadoop_path)
+    return "" if status.isDirectory() else f"{status.getLen()}-{status.getModificationTime()}"
+
+
+def stream_folder(spark: SparkSession, job: str, source: str, *settings: str) -> str:
     """A folder for a streaming job's checkpoint and table, under the session's checkpoint folder.
 
-    The folder is fixed per (job, source), so a rerun resumes from the same
-    checkpoint and never reprocesses the files it has read.
+    The folder is fixed per job, source and settings, so a rerun resumes from
+    the same checkpoint and never reprocesses the files it has read.  To start
+    afresh, pass another setting.
     """
-    digest = hashlib.sha1(f"{job}|{source}".encode()).hexdigest()[:16]
+    digest = hashlib.sha1("|".join([job, source, *settings]).encode()).hexdigest()[:16]
     return f"{shared_folder(spark)}/auditkit-streams/{job}-{digest}"

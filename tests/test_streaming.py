@@ -7,9 +7,12 @@ from compare import same_rows
 from pyspark.sql import functions as F
 
 from auditkit.plans.approvals import winning_versions
+from auditkit.plans.kyc import stream_material_changes
+from auditkit.plans.profiles import latest_plan_kyc
 from auditkit.plans.trade_sample import TradeSampling, preset
 from auditkit.sources.tables import Tables
 from auditkit.streaming import jobs as streams
+from auditkit.streaming.tables import file_stamp, stream_folder
 
 
 def _split(df, folder, parts):
@@ -46,3 +49,27 @@ def test_population_stream_equals_batch(spark, data_dir, scratch):
     want = TradeSampling(t, settings=preset("default")).population.select(*got.columns)
     assert got.count() == want.count()
     assert same_rows(got, want)
+
+
+def test_material_changes_and_current_profiles_survive_restarts(spark, data_dir, scratch):
+    t = Tables(spark, os.path.join(data_dir, "odd"))
+    for name, run, read, want in (
+        ("audit_log", streams.audit_material_stream, streams.read_audit_table, stream_material_changes(t.audit_log.distinct())),
+        ("plan_kyc", streams.plan_kyc_current_stream, streams.read_plan_kyc_table, latest_plan_kyc(t.plan_kyc)),
+    ):
+        src, paths = os.path.join(scratch, name), streams.StreamPaths(os.path.join(scratch, f"{name}-table"), os.path.join(scratch, f"{name}-ckpt"))
+        for arrived in ("a", "b"):  # the second time every row comes again
+            _split(t.get(name), os.path.join(src, arrived), 2)
+            run(streams.read_stream(spark, os.path.join(src, "*", "*"), name, 1), paths)
+        assert same_rows(read(spark, paths.table), want)
+
+
+def test_settings_and_replaced_files_start_a_new_table(spark, scratch):
+    path = os.path.join(scratch, "one.parquet")
+    with open(path, "w") as file:
+        file.write("a")
+    stamp = file_stamp(spark, path)
+    with open(path, "w") as file:
+        file.write("ab")
+    assert file_stamp(spark, path) != stamp and file_stamp(spark, scratch) == ""
+    assert stream_folder(spark, "job", path) == stream_folder(spark, "job", path) != stream_folder(spark, "job", path, "2026")
