@@ -12,7 +12,7 @@ from auditkit.llm.lexical_search import search
 from auditkit.llm.lm_scoring import cross_entropy_difference, labelled
 from auditkit.llm.mixing import fair_queue, word_count
 from auditkit.llm.packing import pack, token_pieces
-from auditkit.llm.repetition import fails_base, passes, with_measures
+from auditkit.llm.repetition import COUNTS, fails_base, passes, with_measures
 from auditkit.llm.secret_scan import with_secrets
 from auditkit.llm.simhash import near_duplicate_groups
 from auditkit.llm.storage import shared_folder
@@ -73,7 +73,8 @@ def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and the verdict of the quality rules for each document."""
     measured = with_measures(_table(spark, folder, "documents").select("doc_id", "text"), "found")
     found = F.col("found")
-    return measured.select("doc_id", "found.*", fails_base(found).alias("base_failed"), (~fails_base(found) & passes(found)).alias("kept"))
+    return measured.select("doc_id", *(f"found.{name}" for name in COUNTS[:5]), fails_base(found).alias("base_failed"),
+                           (~fails_base(found) & passes(found)).alias("kept"), *(f"found.{name}" for name in COUNTS[5:]))
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
