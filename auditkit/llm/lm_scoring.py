@@ -1,111 +1,129 @@
 """Score documents by how much better a model of wanted texts predicts them than one of the whole corpus.
 
-Both are interpolated n-gram models over the same vocabulary, the 256 byte
-values, with the same order and smoothing; A-Z count as a-z.  The target model
-learns from the wanted documents, the background model from every document.  A
-document's score is the mean, over its tokens, of the target model's loss less
-the background model's: the lower, the more it resembles the wanted texts.
-
-Counts are summed within tasks before the shuffle.  There are at most 256 ** 3
-sequences of three bytes, so the models have a fixed greatest size (two numbers
-for each), and sending them to all tasks is safe for a corpus of any size.
+Both are models of word pairs with the same smoothing and one vocabulary: the
+words that occur twice or more in the wanted texts.  All others count as one
+unknown word, so neither model gains from words that only its own texts have.
+The target model learns from the wanted documents, the background model from
+every document.  A document's score is the mean, over its words, of the target
+model's loss less the background model's: the lower, the more it resembles the
+wanted texts.
+
+The models are tables that grow with the corpus.  Each task lists, for the
+documents that it reads together, which of them hold a word pair and how often;
+losses are joined to these lists, so a pair that every document holds is a few
+long rows and not one for each document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditkit.llm.words import text_bytes, text_slices
+from auditkit.llm.regions import scrambled
+from auditkit.llm.storage import stored
+from auditkit.llm.words import find_words, text_slices
 
-SEQUENCES = 1 << 24
-#: Weight of the shorter context against counts of the longer one, in tokens.
+#: Weight of the word's own frequency against counts of the pair, in words.
 SMOOTHING = 5.0
-
-_LOWER = np.arange(256, dtype=np.int32)
+#: Occurrences in wanted texts from which a word is in the vocabulary.
+KNOWN = 2
+#: What stands before a text's first word, and for all words outside the vocabulary.
+START, UNKNOWN = 0, 1
+#: Bytes of text whose word pairs are listed together.
+SLICE = 1 << 21
+
+_LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
 
 
-def _sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The three-byte sequences of all texts as numbers, and the text of each."""
-    raw, bounds = text_bytes(texts)
-    if len(raw) < 3:
-        return np.zeros(0, np.int32), np.zeros(0, np.int64)
-    lower = _LOWER[raw]
-    sequences = lower[:-2] << 16 | lower[1:-1] << 8 | lower[2:]
-    text = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    whole = text[:-2] == text[2:]
-    return sequences[whole], text[:-2][whole]
-
-
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(SEQUENCES, np.int64)
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, texts in text_slices(batch.column("text")):
-            found, times = np.unique(_sequences(texts)[0], return_counts=True)
-            counts[found] += times
-    found = np.flatnonzero(counts)
-    for i in range(0, len(found), 100_000):
-        part = found[i : i + 100_000]
-        yield pa.record_batch({"sequence": pa.array(part, pa.int32()), "times": pa.array(counts[part])})
-
-
-def sequence_counts(documents: DataFrame, name: str, text_col: str = "text") -> DataFrame:
-    """How often each three-byte sequence occurs in all texts: sequence, and the count in the column ``name``."""
-    counts = documents.select(F.col(text_col).alias("text")).mapInArrow(_counted, f"sequence int, {name} long")
-    return counts.groupBy("sequence").agg(F.sum(name).alias(name))
-
-
-def losses(sequences: np.ndarray, counts: np.ndarray, smoothing: float = SMOOTHING) -> np.ndarray:
-    """The loss, in nats, of the last byte of each sequence after the two before it."""
-    last, pair, before = sequences & 0xFF, sequences & 0xFFFF, sequences >> 8
-    one = (np.bincount(last, counts, 256) + 1) / (counts.sum() + 256)
-    pairs = np.bincount(pair, counts, 1 << 16)
-    firsts = pairs.reshape(256, 256).sum(1)
-    two = (pairs + smoothing * np.tile(one, 256)) / (np.repeat(firsts, 256) + smoothing)
-    contexts = np.bincount(before, counts, 1 << 16)
-    return -np.log((counts + smoothing * two[pair]) / (contexts[before] + smoothing))
-
-
-def cross_entropy_difference(documents: DataFrame, targets: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        for at, texts in text_slices(batch.column("text"), SLICE):
+            rows = batch.column("row").slice(at, len(texts)).to_numpy()
+            wanted = batch.column("wanted").slice(at, len(texts)).to_numpy(zero_copy_only=False)
+            words = find_words(texts)
+            word = replace(words, raw=_LOWER[words.raw]).values()
+            if not len(word):
+                continue
+            count = np.diff(words.bounds)
+            before = np.concatenate([word[:1], word[:-1]])
+            before[words.bounds[:-1][count > 0]] = START
+            pair = scrambled(scrambled(before) ^ word)
+            order = np.argsort(pair, kind="stable")
+            pair, text = pair[order], np.repeat(np.arange(len(texts)), count)[order]
+            new_pair = np.append(True, pair[1:] != pair[:-1])
+            start = np.flatnonzero(new_pair | np.append(True, text[1:] != text[:-1]))
+            times, text = np.diff(np.append(start, len(pair))), text[start]
+            lists = np.flatnonzero(new_pair[start])
+            first = order[start[lists]]
+            offsets = pa.array(np.append(lists, len(start)), pa.int32())
+            yield pa.record_batch({
+                "before": before[first].view(np.int64), "word": word[first].view(np.int64),
+                "target": np.add.reduceat(times * wanted[text], lists), "background": np.add.reduceat(times, lists),
+                "rows": pa.ListArray.from_arrays(offsets, pa.array(rows[text])), "times": pa.ListArray.from_arrays(offsets, pa.array(times))})
+
+
+def _sums(suffix: str = "") -> list[Column]:
+    return [F.sum(c).alias(c + suffix) for c in ("target", "background")]
+
+
+def _with_vocabulary(counts: DataFrame, known: int) -> DataFrame:
+    """Word pairs with columns ``context`` and ``token``: the pair as the models see it."""
+    vocabulary = counts.groupBy("word").agg(F.sum("target").alias("target")).where(F.col("target") >= known)
+    of_word = vocabulary.select("word", F.col("word").alias("token"))
+    of_context = vocabulary.select(F.col("word").alias("before"), F.col("word").alias("context"))
+    start = F.when(F.col("before") == START, START)
+    return counts.join(of_word, "word", "left").join(of_context, "before", "left").withColumns({
+        "token": F.coalesce("token", F.lit(UNKNOWN)), "context": F.coalesce(start, "context", F.lit(UNKNOWN))})
+
+
+def _losses(pairs: DataFrame, smoothing: float) -> DataFrame:
+    """Both models' loss, in nats, of each ``token`` after each ``context``."""
+    model = pairs.groupBy("context", "token").agg(*_sums())
+    contexts, tokens = model.groupBy("context").agg(*_sums("_context")), model.groupBy("token").agg(*_sums("_token"))
+    total = tokens.agg(F.count("*").alias("tokens"), F.sum("target_token").alias("target"), F.sum("background_token").alias("background")).first()
+
+    def loss(name: str) -> Column:
+        alone = (F.col(f"{name}_token") + 1) / F.lit(float((total[name] or 0) + total["tokens"]))
+        return -F.ln((F.col(name) + smoothing * alone) / (F.col(f"{name}_context") + smoothing))
+
+    return model.join(contexts, "context").join(tokens, "token").select(
+        "context", "token", loss("target").alias("target_loss"), loss("background").alias("background_loss"))
+
+
+def cross_entropy_difference(documents: DataFrame, wanted: str | Column, id_col: str = "doc_id", text_col: str = "text",
+                             known: int = KNOWN, smoothing: float = SMOOTHING) -> DataFrame:
     """One row for each of ``documents``: doc_id, n_tokens, target_loss, background_loss, score.
 
-    ``targets`` holds the wanted texts, in or outside ``documents``.  The means
-    are null for a text of fewer than three bytes, which has no token to predict.
+    ``wanted`` is true for documents that the target model learns from; null is
+    false.  A-Z count as a-z.  The means are null for a text without words.
+    Ids may be null or repeated: every row has its own score.
     """
-    spark = documents.sparkSession
-    counts = sequence_counts(documents, "background", text_col).join(sequence_counts(targets, "target", text_col), "sequence", "full")
-    table = counts.fillna(0).toPandas()
-    known = table["sequence"].to_numpy(np.int64)
-    models = spark.sparkContext.broadcast((known, *(losses(known, table[c].to_numpy(np.float64)).astype(np.float32) for c in ("target", "background"))))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, *values = models.value
-        by_sequence = np.zeros((2, SEQUENCES), np.float32)
-        for row, loss in zip(by_sequence, values):
-            row[known] = loss
-        for batch in batches:
-            for first, texts in text_slices(batch.column("text")):
-                sequences, text = _sequences(texts)
-                tokens = np.bincount(text, minlength=len(texts))
-                means = [np.bincount(text, row[sequences], len(texts)) / np.maximum(tokens, 1) for row in by_sequence]
-                yield pa.record_batch({"doc_id": batch.column("doc_id").slice(first, len(texts)), "n_tokens": tokens.astype(np.int64),
-                                       **{c: pa.array(m, mask=tokens == 0) for c, m in zip(("target_loss", "background_loss"), means)}})
-
-    texts = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    out = texts.mapInArrow(scored, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_tokens long, target_loss double, background_loss double")
+    numbered = stored(documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
+                                       F.coalesce(wanted, F.lit(False)).alias("wanted"), F.monotonically_increasing_id().alias("row")))
+    lists = stored(numbered.select("row", "wanted", "text").mapInArrow(
+        _pairs, "before long, word long, target long, background long, rows array<long>, times array<long>"))
+    pairs = stored(_with_vocabulary(lists.groupBy("before", "word").agg(*_sums()), known))
+    losses = pairs.select("before", "word", "context", "token").join(_losses(pairs, smoothing), ["context", "token"])
+    found = lists.select("before", "word", "rows", "times").join(losses, ["before", "word"]).select(
+        F.explode(F.arrays_zip("rows", "times")).alias("at"), "target_loss", "background_loss")
+    sums = found.groupBy(F.col("at.rows").alias("row")).agg(
+        F.sum("at.times").alias("n_tokens"), *(F.sum(F.col("at.times") * F.col(c)).alias(c) for c in ("target_loss", "background_loss")))
+    means = [(F.col(c) / F.col("n_tokens")).alias(c) for c in ("target_loss", "background_loss")]
+    out = numbered.select("row", "doc_id").join(sums, "row", "left").select("doc_id", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"), *means)
     return out.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def labelled(documents: DataFrame, labels: DataFrame, condition: str, id_col: str = "doc_id") -> DataFrame:
-    """``documents`` with a label that meets ``condition``; rows without an id have none.
+def with_label(documents: DataFrame, labels: DataFrame, condition: str, name: str, id_col: str = "doc_id") -> DataFrame:
+    """``documents`` with a column ``name``: true where a label of the document meets ``condition``, else null.
 
     Labels grow with the corpus, so both sides are always shuffled; the hint
     spares sorting the texts.
     """
-    chosen = labels.where(condition).select(id_col).distinct()
-    return documents.join(chosen.hint("shuffle_hash"), id_col, "left_semi")
+    chosen = labels.where(condition).select(id_col).distinct().withColumn(name, F.lit(True))
+    return documents.join(chosen.hint("shuffle_hash"), id_col, "left")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from auditkit.llm.embedding_dedup import near_duplicate_vectors
 from auditkit.llm.lexical_search import search
-from auditkit.llm.lm_scoring import cross_entropy_difference, labelled
+from auditkit.llm.lm_scoring import cross_entropy_difference, with_label
 from auditkit.llm.mixing import fair_queue, word_count
 from auditkit.llm.packing import pack, token_pieces
 from auditkit.llm.repetition import COUNTS, fails_base, passes, with_measures
@@ -40,7 +40,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much each document resembles those labelled as good, against the whole corpus."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    return cross_entropy_difference(documents, labelled(documents, _table(spark, folder, "labels"), "quality = 1"))
+    return cross_entropy_difference(with_label(documents, _table(spark, folder, "labels"), "quality = 1", "good"), "good")
 
 
 def copied_passages_removed(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,45 +9,67 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from auditkit.llm.lm_scoring import SMOOTHING, cross_entropy_difference, labelled
+from auditkit.llm.lm_scoring import KNOWN, SMOOTHING, cross_entropy_difference, with_label
 
 
-def plain_loss(texts, text):
-    grams = [t[i:i + 3] for t in texts for i in range(len(t) - 2)]
-    three, context = Counter(grams), Counter(g[:2] for g in grams)
-    pair, first, last = Counter(g[1:] for g in grams), Counter(g[1:2] for g in grams), Counter(g[2:] for g in grams)
-    total = 0
-    own = [text[i:i + 3] for i in range(len(text) - 2)]
-    for g in own:
-        one = (last[g[2:]] + 1) / (len(grams) + 256)
-        two = (pair[g[1:]] + SMOOTHING * one) / (first[g[1:2]] + SMOOTHING)
-        total -= math.log((three[g] + SMOOTHING * two) / (context[g[:2]] + SMOOTHING))
-    return total / len(own)
+def plain_losses(texts, wanted):
+    """The mean loss of each text that has words, by models of all texts and of the wanted ones."""
+    words = [(t or "").lower().split() for t in texts]
+    often = Counter(w for ws, good in zip(words, wanted) if good for w in ws)
+    tokens = [[w if often[w] >= KNOWN else "?" for w in ws] for ws in words]
+    vocabulary = {w for ws in tokens for w in ws}
+
+    def losses(learned):
+        pairs = Counter(p for ws in learned for p in zip(["<start>"] + ws, ws))
+        context, alone = Counter(), Counter()
+        for (a, b), n in pairs.items():
+            context[a] += n
+            alone[b] += n
+        total = sum(alone.values()) + len(vocabulary)
+        loss = lambda a, b: -math.log((pairs[a, b] + SMOOTHING * (alone[b] + 1) / total) / (context[a] + SMOOTHING))
+        return [sum(map(loss, ["<start>"] + ws, ws)) / len(ws) if ws else None for ws in tokens]
+    return list(zip(losses([ws for ws, good in zip(tokens, wanted) if good]), losses(tokens)))
 
 
 def test_losses_equal_plain_counts(spark):
-    rows = [(1, "The cat sat.", True), (2, "a dog É ran", None), (3, "the hat", True), (4, "xyz", False), (5, "ab", True), (6, None, True), (None, "", False)]
-    documents = spark.createDataFrame(rows, "doc_id long, text string, wanted boolean")
-    found = {r.doc_id: r for r in cross_entropy_difference(documents, documents.where("wanted")).collect()}
-    lower = {i: bytes(t or "", "utf-8").lower() for i, t, _ in rows}
-    for i in (1, 2, 3, 4):
-        target, background = plain_loss([lower[1], lower[3], lower[5]], lower[i]), plain_loss(lower.values(), lower[i])
-        assert (found[i].target_loss, found[i].background_loss, found[i].score) == pytest.approx((target, background, target - background), rel=1e-5)
-    assert [found[i].score for i in (5, 6, None)] == [None] * 3 and len(found) == 7
+    rng = random.Random(3)
+    rows = [(1, "The cat sat. The cat ran", True), (2, "a dog É ran", None), (3, "the cat", True), (3, "the the the dog", False), (5, " \n", True),
+            (6, None, True), (None, "", False), (None, "cat the", False)]
+    rows += [(i, " ".join(rng.choices("the cat dog ran É x y z".split(), k=rng.randrange(40))), i % 3 == 0) for i in range(10, 60)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, wanted boolean").withColumn("row", F.lit("clash"))
+    found = cross_entropy_difference(documents, "wanted").collect()
+    expected = [(i, len((text or "").split()), *losses) for (i, text, _), losses in zip(rows, plain_losses(*list(zip(*rows))[1:]))]
+    order = lambda r: (r[0] is None, r[0] or 0, r[1])
+    for row, (doc_id, n_tokens, target, background) in zip(sorted(found, key=order), sorted(expected, key=order), strict=True):
+        assert (row.doc_id, row.n_tokens) == (doc_id, n_tokens)
+        if n_tokens:
+            assert (row.target_loss, row.background_loss, row.score) == pytest.approx((target, background, target - background))
+        else:
+            assert row.target_loss is row.background_loss is row.score is None
 
 
-def test_held_out_texts_are_told_apart(spark):
+def test_held_out_texts_are_told_from_the_same_words_shuffled(spark):
     rng = random.Random(1)
-    word = lambda syllables: "".join(rng.choice(syllables) for _ in range(rng.randrange(1, 4)))
-    kinds = ["the er ing and st".split(), "ka to mi ru no".split()]
-    rows = [(i, " ".join(word(kinds[i % 2]) for _ in range(60))) for i in range(400)]
-    documents = spark.createDataFrame(rows, "doc_id long, text string").withColumn("SEQUENCE", F.lit(1))
-    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(100)], "doc_id long, quality int")
-    held_out = [r for r in cross_entropy_difference(documents, labelled(documents, labels, "quality = 1")).collect() if r.doc_id >= 100]
-    assert len(held_out) == 300
+    names = [f"w{i}" for i in range(80)]
+    follows = {w: rng.sample(names, 4) for w in names}
+
+    def text(shuffled):
+        words = [rng.choice(names)]
+        while len(words) < 80:
+            words.append(rng.choice(follows[words[-1]]))
+        if shuffled:
+            rng.shuffle(words)
+        return " ".join(words)
+
+    documents = spark.createDataFrame([(i, text(i % 2)) for i in range(600)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(200)] + [(0, 1)], "doc_id long, quality int")
+    scores = cross_entropy_difference(with_label(documents, labels, "quality = 1", "good"), "good").collect()
+    held_out = [r for r in scores if r.doc_id >= 200]
+    assert len(scores) == 600
     assert max(r.score for r in held_out if r.doc_id % 2 == 0) < min(r.score for r in held_out if r.doc_id % 2)
 
 
-def test_empty_table(spark):
-    none = spark.createDataFrame([], "doc_id long, text string")
-    assert cross_entropy_difference(none, none).count() == 0
+def test_empty_table_and_no_wanted_texts(spark):
+    documents = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
+    assert cross_entropy_difference(documents.where("false"), F.lit(True)).count() == 0
+    assert cross_entropy_difference(documents, F.lit(None).cast("boolean")).first().n_tokens == 2
