@@ -1,12 +1,17 @@
 """Score documents by how much better a model of wanted texts predicts them than one of the whole corpus.
 
-Both are models of word pairs with the same smoothing and one vocabulary: the
-words that occur twice or more in the wanted texts.  All others count as one
-unknown word, so neither model gains from words that only its own texts have.
+Both are models of word pairs smoothed alike, with one vocabulary: the
+words that occur twice or more in the wanted texts.  All others are known by
+their last two bytes alone, so neither model gains from words that only its own
+texts have.
 The target model learns from the wanted documents, the background model from
-every document.  A document's score is the mean, over its words, of the target
-model's loss less the background model's: the lower, the more it resembles the
-wanted texts.
+all.  A document's score is the mean, over its words, of the target model's loss
+less the background model's: the lower, the more it resembles the wanted texts.
+
+No document is scored by a model that has seen it, since its own word pairs
+would favour the background model.  Texts fall into two halves by a hash of
+their content, copies into the same one, and each half is scored by the models
+that learned from the other.
 
 The models are tables that grow with the corpus.  Each task lists, for the
 documents that it reads together, which of them hold a word pair and how often;
@@ -28,15 +33,16 @@ from auditkit.llm.regions import scrambled
 from auditkit.llm.storage import stored
 from auditkit.llm.words import find_words, text_slices
 
-#: Weight of the word's own frequency against counts of the pair, in words.
-SMOOTHING = 5.0
 #: Occurrences in wanted texts from which a word is in the vocabulary.
 KNOWN = 2
-#: What stands before a text's first word, and for all words outside the vocabulary.
-START, UNKNOWN = 0, 1
+#: What stands before a text's first word.  Small numbers above it stand for words outside the vocabulary, by their ending.
+START = 0
 #: Bytes of text whose word pairs are listed together.
 SLICE = 1 << 21
 
+#: Pair counts of each model and half of the texts.
+_MODELS = [f"{model}_{half}" for half in (0, 1) for model in ("target", "background")]
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
 
@@ -47,12 +53,15 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = batch.column("row").slice(at, len(texts)).to_numpy()
             wanted = batch.column("wanted").slice(at, len(texts)).to_numpy(zero_copy_only=False)
             words = find_words(texts)
-            word = replace(words, raw=_LOWER[words.raw]).values()
+            words = replace(words, raw=_LOWER[words.raw])
+            word = words.values()
             if not len(word):
                 continue
             count = np.diff(words.bounds)
-            before = np.concatenate([word[:1], word[:-1]])
-            before[words.bounds[:-1][count > 0]] = START
+            ending = words.raw[words.end - 1] + 256 * np.where(words.end - words.first > 1, words.raw[words.end - 2], 0).astype(np.int64) + 1
+            before, ending_before = np.roll(word, 1), np.roll(ending, 1)
+            for column in (before, ending_before):
+                column[words.bounds[:-1][count > 0]] = START
             pair = scrambled(scrambled(before) ^ word)
             order = np.argsort(pair, kind="stable")
             pair, text = pair[order], np.repeat(np.arange(len(texts)), count)[order]
@@ -61,43 +70,49 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             times, text = np.diff(np.append(start, len(pair))), text[start]
             lists = np.flatnonzero(new_pair[start])
             first = order[start[lists]]
+            second = rows[text] % 2
+            of_half = [times * (second == half) for half in (0, 1)]
+            counts = [np.add.reduceat(c, lists) for own in of_half for c in (own * wanted[text], own)]
             offsets = pa.array(np.append(lists, len(start)), pa.int32())
             yield pa.record_batch({
                 "before": before[first].view(np.int64), "word": word[first].view(np.int64),
-                "target": np.add.reduceat(times * wanted[text], lists), "background": np.add.reduceat(times, lists),
+                "ending_before": ending_before[first], "ending": ending[first], **dict(zip(_MODELS, counts)),
                 "rows": pa.ListArray.from_arrays(offsets, pa.array(rows[text])), "times": pa.ListArray.from_arrays(offsets, pa.array(times))})
 
 
 def _sums(suffix: str = "") -> list[Column]:
-    return [F.sum(c).alias(c + suffix) for c in ("target", "background")]
+    return [F.sum(c).alias(c + suffix) for c in _MODELS]
 
 
 def _with_vocabulary(counts: DataFrame, known: int) -> DataFrame:
     """Word pairs with columns ``context`` and ``token``: the pair as the models see it."""
-    vocabulary = counts.groupBy("word").agg(F.sum("target").alias("target")).where(F.col("target") >= known)
+    vocabulary = counts.groupBy("word").agg(F.sum(F.col("target_0") + F.col("target_1")).alias("wanted")).where(F.col("wanted") >= known)
     of_word = vocabulary.select("word", F.col("word").alias("token"))
     of_context = vocabulary.select(F.col("word").alias("before"), F.col("word").alias("context"))
-    start = F.when(F.col("before") == START, START)
     return counts.join(of_word, "word", "left").join(of_context, "before", "left").withColumns({
-        "token": F.coalesce("token", F.lit(UNKNOWN)), "context": F.coalesce(start, "context", F.lit(UNKNOWN))})
+        "token": F.coalesce("token", "ending"), "context": F.coalesce("context", "ending_before")})
 
 
-def _losses(pairs: DataFrame, smoothing: float) -> DataFrame:
-    """Both models' loss, in nats, of each ``token`` after each ``context``."""
+def _losses(pairs: DataFrame) -> DataFrame:
+    """Every model's loss, in nats, of each ``token`` after each ``context``.
+
+    The more different tokens follow a context, the more the token's own
+    frequency weighs against the counts of the pair (Witten-Bell smoothing).
+    """
     model = pairs.groupBy("context", "token").agg(*_sums())
-    contexts, tokens = model.groupBy("context").agg(*_sums("_context")), model.groupBy("token").agg(*_sums("_token"))
-    total = tokens.agg(F.count("*").alias("tokens"), F.sum("target_token").alias("target"), F.sum("background_token").alias("background")).first()
+    kinds = [F.greatest(F.count_if(F.col(c) > 0), F.lit(1)).alias(f"{c}_kinds") for c in _MODELS]
+    contexts, tokens = model.groupBy("context").agg(*_sums("_context"), *kinds), model.groupBy("token").agg(*_sums("_token"))
+    total = tokens.agg(F.count("*").alias("tokens"), *(F.sum(f"{c}_token").alias(c) for c in _MODELS)).first()
 
     def loss(name: str) -> Column:
         alone = (F.col(f"{name}_token") + 1) / F.lit(float((total[name] or 0) + total["tokens"]))
-        return -F.ln((F.col(name) + smoothing * alone) / (F.col(f"{name}_context") + smoothing))
+        return -F.ln((F.col(name) + F.col(f"{name}_kinds") * alone) / (F.col(f"{name}_context") + F.col(f"{name}_kinds")))
 
-    return model.join(contexts, "context").join(tokens, "token").select(
-        "context", "token", loss("target").alias("target_loss"), loss("background").alias("background_loss"))
+    return model.join(contexts, "context").join(tokens, "token").select("context", "token", *(loss(c).alias(c) for c in _MODELS))
 
 
 def cross_entropy_difference(documents: DataFrame, wanted: str | Column, id_col: str = "doc_id", text_col: str = "text",
-                             known: int = KNOWN, smoothing: float = SMOOTHING) -> DataFrame:
+                             known: int = KNOWN) -> DataFrame:
     """One row for each of ``documents``: doc_id, n_tokens, target_loss, background_loss, score.
 
     ``wanted`` is true for documents that the target model learns from; null is
@@ -105,15 +120,16 @@ def cross_entropy_difference(documents: DataFrame, wanted: str | Column, id_col:
     Ids may be null or repeated: every row has its own score.
     """
     numbered = stored(documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
-                                       F.coalesce(wanted, F.lit(False)).alias("wanted"), F.monotonically_increasing_id().alias("row")))
+                                       F.coalesce(wanted, F.lit(False)).alias("wanted"), (2 * F.monotonically_increasing_id() + F.pmod(F.xxhash64(text_col), F.lit(2))).alias("row")))
     lists = stored(numbered.select("row", "wanted", "text").mapInArrow(
-        _pairs, "before long, word long, target long, background long, rows array<long>, times array<long>"))
-    pairs = stored(_with_vocabulary(lists.groupBy("before", "word").agg(*_sums()), known))
-    losses = pairs.select("before", "word", "context", "token").join(_losses(pairs, smoothing), ["context", "token"])
+        _pairs, f"before long, word long, ending_before long, ending long, {', '.join(f'{c} long' for c in _MODELS)}, rows array<long>, times array<long>"))
+    pairs = stored(_with_vocabulary(lists.groupBy("before", "word", "ending_before", "ending").agg(*_sums()), known))
+    losses = pairs.select("before", "word", "context", "token").join(_losses(pairs), ["context", "token"])
     found = lists.select("before", "word", "rows", "times").join(losses, ["before", "word"]).select(
-        F.explode(F.arrays_zip("rows", "times")).alias("at"), "target_loss", "background_loss")
+        F.explode(F.arrays_zip("rows", "times")).alias("at"), *_MODELS)
+    other = {c: F.when(F.col("at.rows") % 2 == 0, F.col(f"{c}_1")).otherwise(F.col(f"{c}_0")) for c in ("target", "background")}
     sums = found.groupBy(F.col("at.rows").alias("row")).agg(
-        F.sum("at.times").alias("n_tokens"), *(F.sum(F.col("at.times") * F.col(c)).alias(c) for c in ("target_loss", "background_loss")))
+        F.sum("at.times").alias("n_tokens"), *(F.sum(F.col("at.times") * loss).alias(f"{c}_loss") for c, loss in other.items()))
     means = [(F.col(c) / F.col("n_tokens")).alias(c) for c in ("target_loss", "background_loss")]
     out = numbered.select("row", "doc_id").join(sums, "row", "left").select("doc_id", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"), *means)
     return out.withColumn("score", F.col("target_loss") - F.col("background_loss"))

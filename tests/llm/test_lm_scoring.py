@@ -9,26 +9,29 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from auditkit.llm.lm_scoring import KNOWN, SMOOTHING, cross_entropy_difference, with_label
+from auditkit.llm.lm_scoring import KNOWN, cross_entropy_difference, with_label
 
 
-def plain_losses(texts, wanted):
-    """The mean loss of each text that has words, by models of all texts and of the wanted ones."""
+def plain_losses(texts, wanted, halves):
+    """The mean loss of each text that has words, by models of the wanted texts and of all texts in the other half."""
     words = [(t or "").lower().split() for t in texts]
     often = Counter(w for ws, good in zip(words, wanted) if good for w in ws)
-    tokens = [[w if often[w] >= KNOWN else "?" for w in ws] for ws in words]
+    tokens = [[w if often[w] >= KNOWN else w.encode()[-2:] for w in ws] for ws in words]
     vocabulary = {w for ws in tokens for w in ws}
 
-    def losses(learned):
+    def losses(half, only_wanted):
+        learned = [ws for ws, good, own in zip(tokens, wanted, halves) if own != half and (good or not only_wanted)]
         pairs = Counter(p for ws in learned for p in zip(["<start>"] + ws, ws))
-        context, alone = Counter(), Counter()
+        context, alone, kinds = Counter(), Counter(), Counter(a for a, _ in pairs)
         for (a, b), n in pairs.items():
             context[a] += n
             alone[b] += n
         total = sum(alone.values()) + len(vocabulary)
-        loss = lambda a, b: -math.log((pairs[a, b] + SMOOTHING * (alone[b] + 1) / total) / (context[a] + SMOOTHING))
+        weight = lambda a: max(kinds[a], 1)
+        loss = lambda a, b: -math.log((pairs[a, b] + weight(a) * (alone[b] + 1) / total) / (context[a] + weight(a)))
         return [sum(map(loss, ["<start>"] + ws, ws)) / len(ws) if ws else None for ws in tokens]
-    return list(zip(losses([ws for ws, good in zip(tokens, wanted) if good]), losses(tokens)))
+    by_half = [list(zip(losses(half, True), losses(half, False))) for half in (0, 1)]
+    return [by_half[half][i] for i, half in enumerate(halves)]
 
 
 def test_losses_equal_plain_counts(spark):
@@ -38,7 +41,9 @@ def test_losses_equal_plain_counts(spark):
     rows += [(i, " ".join(rng.choices("the cat dog ran É x y z".split(), k=rng.randrange(40))), i % 3 == 0) for i in range(10, 60)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, wanted boolean").withColumn("row", F.lit("clash"))
     found = cross_entropy_difference(documents, "wanted").collect()
-    expected = [(i, len((text or "").split()), *losses) for (i, text, _), losses in zip(rows, plain_losses(*list(zip(*rows))[1:]))]
+    rows = [tuple(r) for r in documents.select("doc_id", "text", "wanted", F.pmod(F.xxhash64("text"), F.lit(2))).collect()]
+    assert {half for *_, half in rows} == {0, 1}
+    expected = [(i, len((text or "").split()), *losses) for (i, text, *_), losses in zip(rows, plain_losses(*list(zip(*rows))[1:]))]
     order = lambda r: (r[0] is None, r[0] or 0, r[1])
     for row, (doc_id, n_tokens, target, background) in zip(sorted(found, key=order), sorted(expected, key=order), strict=True):
         assert (row.doc_id, row.n_tokens) == (doc_id, n_tokens)
