@@ -1,8 +1,8 @@
 """Score documents by how much better a model of wanted texts predicts them than one of the whole corpus.
 
 Both are models of word pairs smoothed alike, with one vocabulary: the
-words that occur twice or more in the wanted texts.  All others are known by
-their last two bytes alone, so neither model gains from words that only its own
+most frequent words of the wanted texts.  All others are known by their last two
+bytes alone, so neither model gains from words that only its own
 texts have.
 The target model learns from the wanted documents, the background model from
 all.  A document's score is the mean, over its words, of the target model's loss
@@ -13,10 +13,11 @@ would favour the background model.  Texts fall into two halves by a hash of
 their content, copies into the same one, and each half is scored by the models
 that learned from the other.
 
-The models are tables that grow with the corpus.  Each task lists, for the
-documents that it reads together, which of them hold a word pair and how often;
-losses are joined to these lists, so a pair that every document holds is a few
-long rows and not one for each document.
+The vocabulary has a fixed greatest size, so every task can hold it; the pairs,
+which grow with the corpus, stay in Spark.  Each task lists, for the documents
+that it reads together, which of them hold a pair and how often.  One shuffle
+brings the lists of a pair together and adds up its counts; a pair that every
+document holds is a few long rows there and not one for each document.
 """
 
 from __future__ import annotations
@@ -26,20 +27,18 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditkit.llm.regions import scrambled
 from auditkit.llm.storage import stored
-from auditkit.llm.words import find_words, text_slices
+from auditkit.llm.words import Words, find_words, text_slices
 
-#: Occurrences in wanted texts from which a word is in the vocabulary.
-KNOWN = 2
-#: What stands before a text's first word.  Small numbers above it stand for words outside the vocabulary, by their ending.
-START = 0
+#: Greatest number of words in the vocabulary, and their fewest occurrences in wanted texts.
+VOCABULARY, KNOWN = 1 << 17, 2
+#: What stands before a text's first word.  Numbers from 1 are endings of words outside the vocabulary, those from WORDS its words.
+START, WORDS = 0, (1 << 16) + 1
 #: Bytes of text whose word pairs are listed together.
 SLICE = 1 << 21
-
 #: Pair counts of each model and half of the texts.
 _MODELS = [f"{model}_{half}" for half in (0, 1) for model in ("target", "background")]
 
@@ -47,86 +46,103 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _lower_words(texts: pa.Array) -> Words:
+    words = find_words(texts)
+    return replace(words, raw=_LOWER[words.raw])
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at, texts in text_slices(batch.column("text"), SLICE):
-            rows = batch.column("row").slice(at, len(texts)).to_numpy()
-            wanted = batch.column("wanted").slice(at, len(texts)).to_numpy(zero_copy_only=False)
-            words = find_words(texts)
-            words = replace(words, raw=_LOWER[words.raw])
-            word = words.values()
-            if not len(word):
-                continue
-            count = np.diff(words.bounds)
-            ending = words.raw[words.end - 1] + 256 * np.where(words.end - words.first > 1, words.raw[words.end - 2], 0).astype(np.int64) + 1
-            before, ending_before = np.roll(word, 1), np.roll(ending, 1)
-            for column in (before, ending_before):
-                column[words.bounds[:-1][count > 0]] = START
-            pair = scrambled(scrambled(before) ^ word)
-            order = np.argsort(pair, kind="stable")
-            pair, text = pair[order], np.repeat(np.arange(len(texts)), count)[order]
-            new_pair = np.append(True, pair[1:] != pair[:-1])
-            start = np.flatnonzero(new_pair | np.append(True, text[1:] != text[:-1]))
-            times, text = np.diff(np.append(start, len(pair))), text[start]
-            lists = np.flatnonzero(new_pair[start])
-            first = order[start[lists]]
-            second = rows[text] % 2
-            of_half = [times * (second == half) for half in (0, 1)]
-            counts = [np.add.reduceat(c, lists) for own in of_half for c in (own * wanted[text], own)]
-            offsets = pa.array(np.append(lists, len(start)), pa.int32())
-            yield pa.record_batch({
-                "before": before[first].view(np.int64), "word": word[first].view(np.int64),
-                "ending_before": ending_before[first], "ending": ending[first], **dict(zip(_MODELS, counts)),
-                "rows": pa.ListArray.from_arrays(offsets, pa.array(rows[text])), "times": pa.ListArray.from_arrays(offsets, pa.array(times))})
-
-
-def _sums(suffix: str = "") -> list[Column]:
-    return [F.sum(c).alias(c + suffix) for c in _MODELS]
-
-
-def _with_vocabulary(counts: DataFrame, known: int) -> DataFrame:
-    """Word pairs with columns ``context`` and ``token``: the pair as the models see it."""
-    vocabulary = counts.groupBy("word").agg(F.sum(F.col("target_0") + F.col("target_1")).alias("wanted")).where(F.col("wanted") >= known)
-    of_word = vocabulary.select("word", F.col("word").alias("token"))
-    of_context = vocabulary.select(F.col("word").alias("before"), F.col("word").alias("context"))
-    return counts.join(of_word, "word", "left").join(of_context, "before", "left").withColumns({
-        "token": F.coalesce("token", "ending"), "context": F.coalesce("context", "ending_before")})
-
-
-def _losses(pairs: DataFrame) -> DataFrame:
-    """Every model's loss, in nats, of each ``token`` after each ``context``.
+        for _, texts in text_slices(batch.column("text"), SLICE):
+            word, times = np.unique(_lower_words(texts).values(), return_counts=True)
+            yield pa.record_batch({"word": word.view(np.int64), "times": times})
+
+
+def _vocabulary(wanted: DataFrame, size: int, known: int) -> np.ndarray:
+    """The values of the most frequent words, in order; of equally frequent ones those with the smallest values."""
+    counts = wanted.select("text").mapInArrow(_counted, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
+    chosen = counts.where(F.col("times") >= known).orderBy(F.desc("times"), "word").limit(size).select("word").toPandas()
+    return np.sort(chosen["word"].to_numpy(np.int64).view(np.uint64))
+
+
+def _tokens(words: Words, vocabulary: np.ndarray) -> np.ndarray:
+    before_last = np.where(words.end - words.first > 1, words.raw[words.end - 2], 0).astype(np.int64)
+    ending = words.raw[words.end - 1] + 256 * before_last + 1
+    if not len(vocabulary):
+        return ending
+    values = words.values()
+    place = np.minimum(np.searchsorted(vocabulary, values), len(vocabulary) - 1)
+    return np.where(vocabulary[place] == values, place + WORDS, ending)
+
+
+def _pairs(shared):
+    """Lists of the rows that hold each pair (context, token), with the pair's counts among them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, texts in text_slices(batch.column("text"), SLICE):
+                rows = batch.column("row").slice(at, len(texts)).to_numpy()
+                wanted = batch.column("wanted").slice(at, len(texts)).to_numpy(zero_copy_only=False)
+                words = _lower_words(texts)
+                if not len(words.first):
+                    continue
+                token, count = _tokens(words, shared.value), np.diff(words.bounds)
+                context = np.roll(token, 1)
+                context[words.bounds[:-1][count > 0]] = START
+                pair = context << 32 | token
+                order = np.argsort(pair, kind="stable")
+                pair, text = pair[order], np.repeat(np.arange(len(texts)), count)[order]
+                new_pair = np.append(True, pair[1:] != pair[:-1])
+                start = np.flatnonzero(new_pair | np.append(True, text[1:] != text[:-1]))
+                times, text = np.diff(np.append(start, len(pair))), text[start]
+                lists = np.flatnonzero(new_pair[start])
+                own = [times * (rows[text] % 2 == half) for half in (0, 1)]
+                counts = [np.add.reduceat(c, lists) for n in own for c in (n * wanted[text], n)]
+                offsets = pa.array(np.append(lists, len(start)), pa.int32())
+                yield pa.record_batch({
+                    "pair": pair[start[lists]], **dict(zip(_MODELS, counts)),
+                    "rows": pa.ListArray.from_arrays(offsets, pa.array(rows[text])),
+                    "times": pa.ListArray.from_arrays(offsets, pa.array(times, pa.int32()))})
+    return run
+
+
+def _with_losses(lists: DataFrame) -> DataFrame:
+    """``lists`` with every model's loss, in nats, of the pair's token after its context, in place of the counts.
 
     The more different tokens follow a context, the more the token's own
     frequency weighs against the counts of the pair (Witten-Bell smoothing).
     """
-    model = pairs.groupBy("context", "token").agg(*_sums())
+    pairs = lists.where("is_first")
+    sums = lambda of: [F.sum(c).alias(f"{c}_{of}") for c in _MODELS]
     kinds = [F.greatest(F.count_if(F.col(c) > 0), F.lit(1)).alias(f"{c}_kinds") for c in _MODELS]
-    contexts, tokens = model.groupBy("context").agg(*_sums("_context"), *kinds), model.groupBy("token").agg(*_sums("_token"))
+    contexts, tokens = pairs.groupBy("context").agg(*sums("context"), *kinds), pairs.groupBy("token").agg(*sums("token"))
     total = tokens.agg(F.count("*").alias("tokens"), *(F.sum(f"{c}_token").alias(c) for c in _MODELS)).first()
 
     def loss(name: str) -> Column:
         alone = (F.col(f"{name}_token") + 1) / F.lit(float((total[name] or 0) + total["tokens"]))
         return -F.ln((F.col(name) + F.col(f"{name}_kinds") * alone) / (F.col(f"{name}_context") + F.col(f"{name}_kinds")))
 
-    return model.join(contexts, "context").join(tokens, "token").select("context", "token", *(loss(c).alias(c) for c in _MODELS))
+    # Both tables have at most one row for each word of the vocabulary and each ending.
+    return lists.join(F.broadcast(contexts), "context").join(F.broadcast(tokens), "token").select("rows", "times", *(loss(c).alias(c) for c in _MODELS))
 
 
 def cross_entropy_difference(documents: DataFrame, wanted: str | Column, id_col: str = "doc_id", text_col: str = "text",
-                             known: int = KNOWN) -> DataFrame:
+                             vocabulary: int = VOCABULARY, known: int = KNOWN) -> DataFrame:
     """One row for each of ``documents``: doc_id, n_tokens, target_loss, background_loss, score.
 
     ``wanted`` is true for documents that the target model learns from; null is
     false.  A-Z count as a-z.  The means are null for a text without words.
     Ids may be null or repeated: every row has its own score.
     """
-    numbered = stored(documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
-                                       F.coalesce(wanted, F.lit(False)).alias("wanted"), (2 * F.monotonically_increasing_id() + F.pmod(F.xxhash64(text_col), F.lit(2))).alias("row")))
-    lists = stored(numbered.select("row", "wanted", "text").mapInArrow(
-        _pairs, f"before long, word long, ending_before long, ending long, {', '.join(f'{c} long' for c in _MODELS)}, rows array<long>, times array<long>"))
-    pairs = stored(_with_vocabulary(lists.groupBy("before", "word", "ending_before", "ending").agg(*_sums()), known))
-    losses = pairs.select("before", "word", "context", "token").join(_losses(pairs), ["context", "token"])
-    found = lists.select("before", "word", "rows", "times").join(losses, ["before", "word"]).select(
-        F.explode(F.arrays_zip("rows", "times")).alias("at"), *_MODELS)
+    numbered = stored(documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.coalesce(wanted, F.lit(False)).alias("wanted"),
+                                       (2 * F.monotonically_increasing_id() + F.pmod(F.xxhash64(text_col), F.lit(2))).alias("row")))
+    shared = documents.sparkSession.sparkContext.broadcast(_vocabulary(numbered.where("wanted"), vocabulary, known))
+    lists = numbered.select("row", "wanted", "text").mapInArrow(
+        _pairs(shared), f"pair long, {', '.join(f'{c} long' for c in _MODELS)}, rows array<long>, times array<int>")
+    of_pair = Window.partitionBy("pair")
+    counted = stored(lists.select(
+        F.shiftright("pair", 32).cast("int").alias("context"), F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("token"), "rows", "times",
+        (F.row_number().over(of_pair.orderBy("pair")) == 1).alias("is_first"), *(F.sum(c).over(of_pair).alias(c) for c in _MODELS)))
+    found = _with_losses(counted).select(F.explode(F.arrays_zip("rows", "times")).alias("at"), *_MODELS)
     other = {c: F.when(F.col("at.rows") % 2 == 0, F.col(f"{c}_1")).otherwise(F.col(f"{c}_0")) for c in ("target", "background")}
     sums = found.groupBy(F.col("at.rows").alias("row")).agg(
         F.sum("at.times").alias("n_tokens"), *(F.sum(F.col("at.times") * loss).alias(f"{c}_loss") for c, loss in other.items()))
