@@ -14,10 +14,10 @@ their content, copies into the same one, and each half is scored by the models
 that learned from the other.
 
 The vocabulary has a fixed greatest size, so every task can hold it; the pairs,
-which grow with the corpus, stay in Spark.  Each task lists, for the documents
-that it reads together, which of them hold a pair and how often.  One shuffle
-brings the lists of a pair together and adds up its counts; a pair that every
-document holds is a few long rows there and not one for each document.
+which grow with the corpus, stay in Spark.  Each task lists the places of a
+pair in the documents that it reads together.  One shuffle brings the lists of a
+pair together and counts it; a pair that every document holds is a few long rows
+there and not one for each document.
 """
 
 from __future__ import annotations
@@ -76,12 +76,10 @@ def _tokens(words: Words, vocabulary: np.ndarray) -> np.ndarray:
 
 
 def _pairs(shared):
-    """Lists of the rows that hold each pair (context, token), with the pair's counts among them."""
+    """The places of each pair (context, token): ``row`` where a slice holds it once, else the list ``rows``, with repeats."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in text_slices(batch.column("text"), SLICE):
-                rows = batch.column("row").slice(at, len(texts)).to_numpy()
-                wanted = batch.column("wanted").slice(at, len(texts)).to_numpy(zero_copy_only=False)
                 words = _lower_words(texts)
                 if not len(words.first):
                     continue
@@ -90,28 +88,32 @@ def _pairs(shared):
                 context[words.bounds[:-1][count > 0]] = START
                 pair = context << 32 | token
                 order = np.argsort(pair, kind="stable")
-                pair, text = pair[order], np.repeat(np.arange(len(texts)), count)[order]
-                new_pair = np.append(True, pair[1:] != pair[:-1])
-                start = np.flatnonzero(new_pair | np.append(True, text[1:] != text[:-1]))
-                times, text = np.diff(np.append(start, len(pair))), text[start]
-                lists = np.flatnonzero(new_pair[start])
-                own = [times * (rows[text] % 2 == half) for half in (0, 1)]
-                counts = [np.add.reduceat(c, lists) for n in own for c in (n * wanted[text], n)]
-                offsets = pa.array(np.append(lists, len(start)), pa.int32())
-                yield pa.record_batch({
-                    "pair": pair[start[lists]], **dict(zip(_MODELS, counts)),
-                    "rows": pa.ListArray.from_arrays(offsets, pa.array(rows[text])),
-                    "times": pa.ListArray.from_arrays(offsets, pa.array(times, pa.int32()))})
+                pair, row = pair[order], np.repeat(batch.column("row").slice(at, len(texts)).to_numpy(), count)[order]
+                start = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
+                times = np.diff(np.append(start, len(pair)))
+                once = start[times == 1]
+                yield pa.record_batch({"pair": pair[once], "row": row[once], "rows": pa.nulls(len(once), pa.list_(pa.int64()))})
+                often, times = start[times > 1], times[times > 1]
+                offsets = pa.array(np.concatenate([[0], np.cumsum(times)]), pa.int32())
+                rows = pa.ListArray.from_arrays(offsets, pa.array(row[np.isin(pair, pair[often])]))
+                yield pa.record_batch({"pair": pair[often], "row": pa.nulls(len(often), pa.int64()), "rows": rows})
     return run
 
 
-def _with_losses(lists: DataFrame) -> DataFrame:
-    """``lists`` with every model's loss, in nats, of the pair's token after its context, in place of the counts.
+def _count(half: int, only_wanted: bool) -> Column:
+    """How many of a pair's places in one slice are in texts of a half; the last two bits of a row's number tell."""
+    mask, value = (3, 2 + half) if only_wanted else (1, half)
+    holds = lambda row: row.bitwiseAND(F.lit(mask)) == value
+    return F.when(F.col("rows").isNull(), holds(F.col("row")).cast("long")).otherwise(F.size(F.filter("rows", holds)).cast("long"))
+
+
+def _with_losses(places: DataFrame) -> DataFrame:
+    """``places`` with every model's loss, in nats, of the pair's token after its context, in place of the counts.
 
     The more different tokens follow a context, the more the token's own
     frequency weighs against the counts of the pair (Witten-Bell smoothing).
     """
-    pairs = lists.where("is_first")
+    pairs = places.where("is_first")
     sums = lambda of: [F.sum(c).alias(f"{c}_{of}") for c in _MODELS]
     kinds = [F.greatest(F.count_if(F.col(c) > 0), F.lit(1)).alias(f"{c}_kinds") for c in _MODELS]
     contexts, tokens = pairs.groupBy("context").agg(*sums("context"), *kinds), pairs.groupBy("token").agg(*sums("token"))
@@ -122,7 +124,7 @@ def _with_losses(lists: DataFrame) -> DataFrame:
         return -F.ln((F.col(name) + F.col(f"{name}_kinds") * alone) / (F.col(f"{name}_context") + F.col(f"{name}_kinds")))
 
     # Both tables have at most one row for each word of the vocabulary and each ending.
-    return lists.join(F.broadcast(contexts), "context").join(F.broadcast(tokens), "token").select("rows", "times", *(loss(c).alias(c) for c in _MODELS))
+    return places.join(F.broadcast(contexts), "context").join(F.broadcast(tokens), "token").select("row", "rows", *(loss(c).alias(c) for c in _MODELS))
 
 
 def cross_entropy_difference(documents: DataFrame, wanted: str | Column, id_col: str = "doc_id", text_col: str = "text",
@@ -133,19 +135,21 @@ def cross_entropy_difference(documents: DataFrame, wanted: str | Column, id_col:
     false.  A-Z count as a-z.  The means are null for a text without words.
     Ids may be null or repeated: every row has its own score.
     """
-    numbered = stored(documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.coalesce(wanted, F.lit(False)).alias("wanted"),
-                                       (2 * F.monotonically_increasing_id() + F.pmod(F.xxhash64(text_col), F.lit(2))).alias("row")))
-    shared = documents.sparkSession.sparkContext.broadcast(_vocabulary(numbered.where("wanted"), vocabulary, known))
-    lists = numbered.select("row", "wanted", "text").mapInArrow(
-        _pairs(shared), f"pair long, {', '.join(f'{c} long' for c in _MODELS)}, rows array<long>, times array<int>")
+    wanted = F.coalesce(wanted, F.lit(False)) if isinstance(wanted, Column) else F.coalesce(F.col(wanted), F.lit(False))
+    number = 4 * F.monotonically_increasing_id() + 2 * wanted.cast("int") + F.pmod(F.xxhash64(text_col), F.lit(2))
+    numbered = stored(documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), number.alias("row")))
+    vocabulary_words = _vocabulary(numbered.where(F.col("row").bitwiseAND(F.lit(2)) == 2), vocabulary, known)
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary_words)
+    places = numbered.select("row", "text").mapInArrow(_pairs(shared), "pair long, row long, rows array<long>")
     of_pair = Window.partitionBy("pair")
-    counted = stored(lists.select(
-        F.shiftright("pair", 32).cast("int").alias("context"), F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("token"), "rows", "times",
-        (F.row_number().over(of_pair.orderBy("pair")) == 1).alias("is_first"), *(F.sum(c).over(of_pair).alias(c) for c in _MODELS)))
-    found = _with_losses(counted).select(F.explode(F.arrays_zip("rows", "times")).alias("at"), *_MODELS)
-    other = {c: F.when(F.col("at.rows") % 2 == 0, F.col(f"{c}_1")).otherwise(F.col(f"{c}_0")) for c in ("target", "background")}
-    sums = found.groupBy(F.col("at.rows").alias("row")).agg(
-        F.sum("at.times").alias("n_tokens"), *(F.sum(F.col("at.times") * loss).alias(f"{c}_loss") for c, loss in other.items()))
+    counts = {f"{model}_{half}": F.sum(_count(half, model == "target")).over(of_pair) for half in (0, 1) for model in ("target", "background")}
+    counted = stored(places.select(
+        F.shiftright("pair", 32).cast("int").alias("context"), F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("token"), "row", "rows",
+        (F.row_number().over(of_pair.orderBy("pair")) == 1).alias("is_first"), *(c.alias(name) for name, c in counts.items())))
+    losses = _with_losses(counted)
+    found = losses.where("rows is null").select("row", *_MODELS).union(losses.where("rows is not null").select(F.explode("rows").alias("row"), *_MODELS))
+    other = {c: F.when(F.col("row") % 2 == 0, F.col(f"{c}_1")).otherwise(F.col(f"{c}_0")) for c in ("target", "background")}
+    sums = found.groupBy("row").agg(F.count("*").alias("n_tokens"), *(F.sum(loss).alias(f"{c}_loss") for c, loss in other.items()))
     means = [(F.col(c) / F.col("n_tokens")).alias(c) for c in ("target_loss", "background_loss")]
     out = numbered.select("row", "doc_id").join(sums, "row", "left").select("doc_id", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"), *means)
     return out.withColumn("score", F.col("target_loss") - F.col("background_loss"))
