@@ -141,6 +141,7 @@ def cross_entropy_difference(documents: DataFrame, wanted: str | Column, id_col:
     vocabulary_words = _vocabulary(numbered.where(F.col("row").bitwiseAND(F.lit(2)) == 2), vocabulary, known)
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary_words)
     places = numbered.select("row", "text").mapInArrow(_pairs(shared), "pair long, row long, rows array<long>")
+    places = places.repartition("pair")  # before the counts are added, which would be shuffled too
     of_pair = Window.partitionBy("pair")
     counts = {f"{model}_{half}": F.sum(_count(half, model == "target")).over(of_pair) for half in (0, 1) for model in ("target", "background")}
     counted = stored(places.select(
