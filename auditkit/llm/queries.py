@@ -92,7 +92,7 @@ def repeated_substrings_removed(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens by source, language and tokenizer, after toxic documents were withdrawn from the rollup."""
     documents = _table(spark, folder, "documents").withColumn("tokenizer_version", F.lit("byte_bpe_50k"))
-    toxic = labelled(documents, _table(spark, folder, "labels"), "toxic = 1")
+    toxic = with_label(documents, _table(spark, folder, "labels"), "toxic = 1", "toxic").where("toxic")
     rollup = f"{shared_folder(spark)}/{uuid.uuid4()}"
     commit(inserted(documents.withColumn("n_tokens", token_count("text"))), rollup, 0)
     commit(deleted(toxic.withColumn("n_tokens", token_count("text"))), rollup, 1)

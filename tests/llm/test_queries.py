@@ -63,6 +63,20 @@ def test_token_checksums(spark, folder, corpus):
         start += len(ids)
 
 
+def test_token_counts_leave_out_toxic_documents(spark, tmp_path):
+    rows = [(i, "some words " * i, ("a", None)[i % 2], "en") for i in range(9)] + [(None, "no id", "a", "en"), (3, "same id", "b", "fr"), (9, None, "a", "fr")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(2, 1), (2, 1), (3, 1), (4, 0), (5, None), (None, 1), (77, 1)]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    tokenizer, wanted = Tokenizer.from_file(default_tokenizer()), {}
+    for doc_id, text, *key in rows:
+        if doc_id not in (2, 3):
+            documents, tokens = wanted.get(tuple(key), (0, 0))
+            wanted[tuple(key)] = documents + 1, tokens + len(tokenizer.encode(text or "").ids)
+    found = queries.corpus_token_counts(spark, str(tmp_path)).collect()
+    assert {(r.source, r.lang): (r.documents, r.tokens) for r in found} == wanted and len(found) == len(wanted)
+
+
 def test_copied_passages_by_window(spark, folder, corpus):
     seen, wanted = set(), {}
     for doc_id, text, *_ in corpus:
