@@ -14,21 +14,23 @@ their content, copies into the same one, and each half is scored by the models
 that learned from the other.
 
 The vocabulary has a fixed greatest size, so every task can hold it; the pairs,
-which grow with the corpus, stay in Spark.  Each task lists the places of a
-pair in the documents that it reads together.  One shuffle brings the lists of a
-pair together and counts it; a pair that every document holds is a few long rows
-there and not one for each document.
+which grow with the corpus, stay in Spark.  Texts of the same half, wanted or not,
+are put together in slices.  A slice sends each of its different pairs once to
+the bucket that counts the pair, and gets back how often the other half has it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from auditkit.llm.storage import stored
 from auditkit.llm.words import Words, find_words, text_slices
@@ -37,10 +39,10 @@ from auditkit.llm.words import Words, find_words, text_slices
 VOCABULARY, KNOWN = 1 << 17, 2
 #: What stands before a text's first word.  Numbers from 1 are endings of words outside the vocabulary, those from WORDS its words.
 START, WORDS = 0, (1 << 16) + 1
-#: Bytes of text whose word pairs are listed together.
-SLICE = 1 << 21
-#: Pair counts of each model and half of the texts.
-_MODELS = [f"{model}_{half}" for half in (0, 1) for model in ("target", "background")]
+#: Bytes of text in a slice, and for each bucket of pairs; both bound a task's memory.
+SLICE, BUCKET = 1 << 23, 1 << 24
+#: Tokens whose sums are added up together.
+PART = 1 << 14
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
@@ -51,16 +53,42 @@ def _lower_words(texts: pa.Array) -> Words:
     return replace(words, raw=_LOWER[words.raw])
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, most of them small, in few bytes: all first bytes, all second bytes and so on, compressed."""
+    return zstandard.ZstdCompressor(1).compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+
+
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents of the same ``kind`` put together, as compressed Arrow tables."""
+    for batch in batches:
+        for kind in range(4):
+            same = batch.filter(pc.equal(batch.column("kind"), kind)).select(["doc_id", "text"])
+            for at, texts in text_slices(same.column("text"), SLICE):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, same.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_batch(same.slice(at, len(texts)))
+                size = pc.sum(pc.binary_length(texts)).as_py() or 0
+                yield pa.record_batch({"kind": pa.array([kind], pa.int32()), "size": [size], "documents": [sink.getvalue().to_pybytes()]})
+
+
+def _documents(packed: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed).read_next_batch()
+
+
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, texts in text_slices(batch.column("text"), SLICE):
-            word, times = np.unique(_lower_words(texts).values(), return_counts=True)
+        for packed in batch.column("documents"):
+            word, times = np.unique(_lower_words(_documents(packed.as_py()).column("text")).values(), return_counts=True)
             yield pa.record_batch({"word": word.view(np.int64), "times": times})
 
 
 def _vocabulary(wanted: DataFrame, size: int, known: int) -> np.ndarray:
     """The values of the most frequent words, in order; of equally frequent ones those with the smallest values."""
-    counts = wanted.select("text").mapInArrow(_counted, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
+    counts = wanted.select("documents").mapInArrow(_counted, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
     chosen = counts.where(F.col("times") >= known).orderBy(F.desc("times"), "word").limit(size).select("word").toPandas()
     return np.sort(chosen["word"].to_numpy(np.int64).view(np.uint64))
 
@@ -75,56 +103,121 @@ def _tokens(words: Words, vocabulary: np.ndarray) -> np.ndarray:
     return np.where(vocabulary[place] == values, place + WORDS, ending)
 
 
-def _pairs(shared):
-    """The places of each pair (context, token): ``row`` where a slice holds it once, else the list ``rows``, with repeats."""
+@dataclass(frozen=True)
+class _Pairs:
+    """Pairs (context, token) as numbers that sort by bucket; ``tokens`` is how many different tokens there can be."""
+
+    tokens: int
+    buckets: int
+
+    @property
+    def width(self) -> int:
+        return self.tokens**2 // self.buckets + 1
+
+    def keys(self, context: np.ndarray, token: np.ndarray) -> np.ndarray:
+        rest, bucket = np.divmod(context * self.tokens + token, self.buckets)
+        return bucket * self.width + rest
+
+    def parts(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The contexts and tokens of ``keys``."""
+        bucket, rest = np.divmod(keys, self.width)
+        return np.divmod(rest * self.buckets + bucket, self.tokens)
+
+    def of(self, texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The key of each word with the one before it, and how many words each text has."""
+        words = _lower_words(texts)
+        token, count = _tokens(words, vocabulary), np.diff(words.bounds)
+        context = np.roll(token, 1)
+        context[words.bounds[:-1][count > 0]] = START
+        return self.keys(context, token), count
+
+
+def _sent(pairs: _Pairs, vocabulary) -> Callable:
+    """For each slice and bucket the different pairs in order, as steps from one to the next, and how often each occurs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in text_slices(batch.column("text"), SLICE):
-                words = _lower_words(texts)
-                if not len(words.first):
-                    continue
-                token, count = _tokens(words, shared.value), np.diff(words.bounds)
-                context = np.roll(token, 1)
-                context[words.bounds[:-1][count > 0]] = START
-                pair = context << 32 | token
-                order = np.argsort(pair, kind="stable")
-                pair, row = pair[order], np.repeat(batch.column("row").slice(at, len(texts)).to_numpy(), count)[order]
-                start = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
-                times = np.diff(np.append(start, len(pair)))
-                once = start[times == 1]
-                yield pa.record_batch({"pair": pair[once], "row": row[once], "rows": pa.nulls(len(once), pa.list_(pa.int64()))})
-                often, times = start[times > 1], times[times > 1]
-                offsets = pa.array(np.concatenate([[0], np.cumsum(times)]), pa.int32())
-                rows = pa.ListArray.from_arrays(offsets, pa.array(row[np.isin(pair, pair[often])]))
-                yield pa.record_batch({"pair": pair[often], "row": pa.nulls(len(often), pa.int64()), "rows": rows})
+            for slice_, kind, packed in zip(*(batch.column(c) for c in ("slice", "kind", "documents"))):
+                keys, times = np.unique(pairs.of(_documents(packed.as_py()).column("text"), vocabulary.value)[0], return_counts=True)
+                bounds = np.searchsorted(keys, np.arange(pairs.buckets + 1) * pairs.width)
+                used = np.flatnonzero(np.diff(bounds))
+                spans = [slice(bounds[b], bounds[b + 1]) for b in used]
+                yield pa.record_batch({
+                    "bucket": pa.array(used, pa.int32()), "slice": pa.array([slice_.as_py()] * len(used), pa.int64()),
+                    "kind": pa.array([kind.as_py()] * len(used), pa.int32()),
+                    "steps": pa.array([_packed(np.diff(keys[s], prepend=0)) for s in spans], pa.binary()),
+                    "times": pa.array([_packed(times[s]) for s in spans], pa.binary())})
     return run
 
 
-def _count(half: int, only_wanted: bool) -> Column:
-    """How many of a pair's places in one slice are in texts of a half; the last two bits of a row's number tell."""
-    mask, value = (3, 2 + half) if only_wanted else (1, half)
-    holds = lambda row: row.bitwiseAND(F.lit(mask)) == value
-    return F.when(F.col("rows").isNull(), holds(F.col("row")).cast("long")).otherwise(F.size(F.filter("rows", holds)).cast("long"))
+_ANSWER = pa.schema({"slice": pa.int64(), "bucket": pa.int32(), "target": pa.binary(), "background": pa.binary(), "part": pa.int32(), "sums": pa.binary()})
 
 
-def _with_losses(places: DataFrame) -> DataFrame:
-    """``places`` with every model's loss, in nats, of the pair's token after its context, in place of the counts.
+def _answered(pairs: _Pairs) -> Callable:
+    """Counts the pairs of a bucket.
 
-    The more different tokens follow a context, the more the token's own
-    frequency weighs against the counts of the pair (Witten-Bell smoothing).
+    Each slice gets the counts of its pairs in the other half.  Rows with a
+    ``part`` hold sums for that part of the tokens: of each half's target and
+    background model the pairs after a token, the different ones among them, and
+    the token's own occurrences.
     """
-    pairs = places.where("is_first")
-    sums = lambda of: [F.sum(c).alias(f"{c}_{of}") for c in _MODELS]
-    kinds = [F.greatest(F.count_if(F.col(c) > 0), F.lit(1)).alias(f"{c}_kinds") for c in _MODELS]
-    contexts, tokens = pairs.groupBy("context").agg(*sums("context"), *kinds), pairs.groupBy("token").agg(*sums("token"))
-    total = tokens.agg(F.count("*").alias("tokens"), *(F.sum(f"{c}_token").alias(c) for c in _MODELS)).first()
+    def run(sent: pa.Table) -> pa.Table:
+        keys = [np.cumsum(_unpacked(steps.as_py())) for steps in sent["steps"]]
+        ends = np.cumsum([len(k) for k in keys])
+        kind = np.repeat(sent["kind"].to_numpy(), [len(k) for k in keys])
+        times = np.concatenate([_unpacked(t.as_py()) for t in sent["times"]])
+        different, place = np.unique(np.concatenate(keys), return_inverse=True)
+        count = [np.bincount(place[kind == k], times[kind == k], len(different)).astype(np.int64) for k in range(4)]
+        models = [(count[2 + half], count[half] + count[2 + half]) for half in (0, 1)]
+        rows = []
+        for slice_, k, first, end in zip(sent["slice"].to_pylist(), sent["kind"].to_pylist(), [0, *ends[:-1]], ends):
+            target, background = (_packed(model[place[first:end]]) for model in models[1 - k % 2])
+            rows.append({"slice": slice_, "bucket": sent["bucket"][0].as_py(), "target": target, "background": background})
+        context, token = pairs.parts(different)
+        sums = np.array([np.bincount(of, weights, pairs.tokens) for half in models for model in half
+                         for of, weights in ((context, model), (context, model > 0), (token, model))]).astype(np.int64)
+        rows += [{"part": i, "sums": _packed(sums[:, i * PART : (i + 1) * PART].ravel())} for i in range(-(-pairs.tokens // PART))]
+        return pa.Table.from_pylist(rows, _ANSWER)
+    return run
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, packed in zip(batch.column("part").to_pylist(), batch.column("sums")):
+            sums[part] = sums.get(part, 0) + _unpacked(packed.as_py())
+    yield pa.record_batch({"part": pa.array(sums, pa.int32()), "sums": pa.array(map(_packed, sums.values()), pa.binary())})
 
-    def loss(name: str) -> Column:
-        alone = (F.col(f"{name}_token") + 1) / F.lit(float((total[name] or 0) + total["tokens"]))
-        return -F.ln((F.col(name) + F.col(f"{name}_kinds") * alone) / (F.col(f"{name}_context") + F.col(f"{name}_kinds")))
 
-    # Both tables have at most one row for each word of the vocabulary and each ending.
-    return places.join(F.broadcast(contexts), "context").join(F.broadcast(tokens), "token").select("row", "rows", *(loss(c).alias(c) for c in _MODELS))
+def _token_sums(answers: DataFrame) -> np.ndarray:
+    """By half, model (target, background), kind of sum and token; there are at most as many tokens as the vocabulary allows."""
+    schema = "part int, sums binary"
+    parts = answers.where("part is not null").select("part", "sums").mapInArrow(_added, schema).repartition("part").mapInArrow(_added, schema).collect()
+    return np.concatenate([_unpacked(r.sums).reshape(2, 2, 3, -1) for r in sorted(parts, key=lambda r: r.part)] or [np.zeros((2, 2, 3, 0), np.int64)], axis=3)
+
+
+def _scored(pairs: _Pairs, vocabulary, sums) -> Callable:
+    """The mean losses, in nats, of each text of a slice.
+
+    The more different tokens follow a context, the more the token's own
+    frequency weighs against the counts of the pair (Witten-Bell smoothing).
+    """
+    def run(slices: pa.Table, answers: pa.Table) -> pa.Table:
+        documents = _documents(slices["documents"][0].as_py())
+        keys, n_tokens = pairs.of(documents.column("text"), vocabulary.value)
+        different, place = np.unique(keys, return_inverse=True)
+        context, token = pairs.parts(different)
+        text = np.repeat(np.arange(len(n_tokens)), n_tokens)
+        answers, models = answers.sort_by("bucket"), sums.value[1 - slices["kind"][0].as_py() % 2]
+        found = {"doc_id": documents.column("doc_id"), "n_tokens": pa.array(n_tokens, pa.int64())}
+        n_different = np.count_nonzero(sums.value[:, 1, 2].sum(axis=0))
+        for name, (after, kinds, alone) in zip(("target", "background"), models):
+            count = np.concatenate([np.zeros(0, np.int64), *(_unpacked(c.as_py()) for c in answers[name])])
+            weight = np.maximum(kinds, 1)[context]
+            loss = -np.log((count + weight * ((alone[token] + 1) / (alone.sum() + n_different))) / (after[context] + weight))
+            total = np.bincount(text, loss[place], len(n_tokens))
+            found[f"{name}_loss"] = pa.array(total / np.maximum(n_tokens, 1), mask=n_tokens == 0)
+        return pa.table(found)
+    return run
 
 
 def cross_entropy_difference(documents: DataFrame, wanted: str | Column, id_col: str = "doc_id", text_col: str = "text",
@@ -136,23 +229,21 @@ def cross_entropy_difference(documents: DataFrame, wanted: str | Column, id_col:
     Ids may be null or repeated: every row has its own score.
     """
     wanted = F.coalesce(wanted, F.lit(False)) if isinstance(wanted, Column) else F.coalesce(F.col(wanted), F.lit(False))
-    number = 4 * F.monotonically_increasing_id() + 2 * wanted.cast("int") + F.pmod(F.xxhash64(text_col), F.lit(2))
-    numbered = stored(documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), number.alias("row")))
-    vocabulary_words = _vocabulary(numbered.where(F.col("row").bitwiseAND(F.lit(2)) == 2), vocabulary, known)
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary_words)
-    places = numbered.select("row", "text").mapInArrow(_pairs(shared), "pair long, row long, rows array<long>")
-    places = places.repartition("pair")  # before the counts are added, which would be shuffled too
-    of_pair = Window.partitionBy("pair")
-    counts = {f"{model}_{half}": F.sum(_count(half, model == "target")).over(of_pair) for half in (0, 1) for model in ("target", "background")}
-    counted = stored(places.select(
-        F.shiftright("pair", 32).cast("int").alias("context"), F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("token"), "row", "rows",
-        (F.row_number().over(of_pair.orderBy("pair")) == 1).alias("is_first"), *(c.alias(name) for name, c in counts.items())))
-    losses = _with_losses(counted)
-    found = losses.where("rows is null").select("row", *_MODELS).union(losses.where("rows is not null").select(F.explode("rows").alias("row"), *_MODELS))
-    other = {c: F.when(F.col("row") % 2 == 0, F.col(f"{c}_1")).otherwise(F.col(f"{c}_0")) for c in ("target", "background")}
-    sums = found.groupBy("row").agg(F.count("*").alias("n_tokens"), *(F.sum(loss).alias(f"{c}_loss") for c, loss in other.items()))
-    means = [(F.col(c) / F.col("n_tokens")).alias(c) for c in ("target_loss", "background_loss")]
-    out = numbered.select("row", "doc_id").join(sums, "row", "left").select("doc_id", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"), *means)
+    kind = 2 * wanted.cast("int") + F.pmod(F.xxhash64(text_col), F.lit(2)).cast("int")
+    chosen = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), kind.alias("kind"))
+    slices = stored(chosen.mapInArrow(_sliced, "kind int, size long, documents binary").withColumn("slice", F.monotonically_increasing_id()))
+    words = _vocabulary(slices.where("kind >= 2"), vocabulary, known)
+    pairs = _Pairs(WORDS + len(words), (slices.agg(F.sum("size")).first()[0] or 0) // BUCKET | 1)
+    share = documents.sparkSession.sparkContext.broadcast
+    shared = share(words)
+    sent = slices.mapInArrow(_sent(pairs, shared), "bucket int, slice long, kind int, steps binary, times binary")
+    answers = stored(sent.groupBy("bucket").applyInArrow(
+        _answered(pairs), "slice long, bucket int, target binary, background binary, part int, sums binary"))
+    to_slices = answers.where("part is null").select("slice", "bucket", "target", "background")
+    schema = StructType([StructField("doc_id", chosen.schema["doc_id"].dataType), StructField("n_tokens", LongType()),
+                         StructField("target_loss", DoubleType()), StructField("background_loss", DoubleType())])
+    out = slices.select("slice", "kind", "documents").groupBy("slice").cogroup(to_slices.groupBy("slice")).applyInArrow(
+        _scored(pairs, shared, share(_token_sums(answers))), schema)
     return out.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 

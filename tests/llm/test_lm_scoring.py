@@ -5,11 +5,14 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from auditkit.llm import lm_scoring
 from auditkit.llm.lm_scoring import KNOWN, cross_entropy_difference, with_label
+from auditkit.llm.storage import shared_folder
 
 
 def plain_losses(texts, wanted, halves):
@@ -74,6 +77,31 @@ def test_held_out_texts_are_told_from_the_same_words_shuffled(spark):
     assert max(r.score for r in held_out if r.doc_id % 2 == 0) < min(r.score for r in held_out if r.doc_id % 2)
 
 
+def random_texts(spark, texts, words):
+    rng = random.Random(5)
+    names = [f"w{i}" for i in range(3000)]
+    rows = [(i, " ".join(rng.choices(names, k=words)), i % 3 == 0) for i in range(texts)]
+    return spark.createDataFrame(rows, "doc_id long, text string, wanted boolean").repartition(3)
+
+
+def test_pairs_in_many_buckets_score_alike(spark, monkeypatch):
+    documents = random_texts(spark, 200, 50)
+    scores = lambda: {r.doc_id: tuple(r)[1:] for r in cross_entropy_difference(documents, "wanted").collect()}
+    one_bucket = scores()
+    monkeypatch.setattr(lm_scoring, "BUCKET", 2000)
+    many = scores()
+    assert many.keys() == one_bucket.keys()
+    assert all(many[i] == pytest.approx(one_bucket[i]) for i in many)
+
+
+def test_intermediate_tables_take_less_room_than_texts_of_rare_pairs(spark):
+    documents = random_texts(spark, 2000, 400)
+    size = lambda: sum(f.stat().st_size for f in Path(shared_folder(spark)).rglob("*") if f.is_file())
+    before = size()
+    assert cross_entropy_difference(documents, "wanted").count() == 2000
+    assert size() - before < documents.agg(F.sum(F.octet_length("text"))).first()[0]
+
+
 def test_empty_table_and_no_wanted_texts(spark):
     documents = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
     assert cross_entropy_difference(documents.where("false"), F.lit(True)).count() == 0
