@@ -87,10 +87,32 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _vocabulary(wanted: DataFrame, size: int, known: int) -> np.ndarray:
-    """The values of the most frequent words, in order; of equally frequent ones those with the smallest values."""
+    """The values of the most frequent words, in order; of equally frequent ones those with the smallest values.
+
+    Numbers of words by frequency tell where to cut, then by the first bits of
+    their values, so hardly more than the chosen words leave the executors.
+    """
     counts = wanted.select("documents").mapInArrow(_counted, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
-    chosen = counts.where(F.col("times") >= known).orderBy(F.desc("times"), "word").limit(size).select("word").toPandas()
-    return np.sort(chosen["word"].to_numpy(np.int64).view(np.uint64))
+    counts = stored(counts.where(F.col("times") >= known))
+    fewest = _cut(counts, -F.col("times"), size)
+    if fewest is None:
+        chosen = counts
+    else:
+        more, tied = counts.where(F.col("times") > -fewest), counts.where(F.col("times") == -fewest)
+        last = _cut(tied, F.shiftright("word", 48), size - more.count())
+        chosen = more.union(tied if last is None else tied.where(F.shiftright("word", 48) <= last))
+    found = chosen.toPandas().sort_values(["times", "word"], ascending=[False, True])[:size]
+    return np.sort(found["word"].to_numpy(np.int64).view(np.uint64))
+
+
+def _cut(rows: DataFrame, rank: Column, size: int) -> int | None:
+    """The first ``rank`` up to which there are more than ``size`` rows; None if there are no more in all."""
+    total = 0
+    for value, n in sorted(map(tuple, rows.groupBy(rank.alias("rank")).count().collect())):
+        total += n
+        if total > size:
+            return value
+    return None
 
 
 def _tokens(words: Words, vocabulary: np.ndarray) -> np.ndarray:

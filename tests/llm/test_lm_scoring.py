@@ -7,6 +7,8 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +104,16 @@ def test_intermediate_tables_take_less_room_than_texts_of_rare_pairs(spark):
     assert size() - before < documents.agg(F.sum(F.octet_length("text"))).first()[0]
 
 
+@pytest.mark.parametrize("size", [0, 1, 70, 150, 10_000])
+def test_vocabulary_holds_the_most_frequent_words(spark, monkeypatch, size):
+    rng = random.Random(2)
+    counts = [(rng.getrandbits(64) - 2**63, 2 + i % 5 * (i % 3)) for i in range(300)]
+    slices = spark.createDataFrame([(b"",)], "documents binary")
+    monkeypatch.setattr(lm_scoring, "_counted", lambda batches: (pa.record_batch(dict(zip(("word", "times"), map(list, zip(*counts))))) for _ in batches))
+    wanted = sorted(counts, key=lambda c: (-c[1], c[0]))[:size]
+    assert lm_scoring._vocabulary(slices, size, 2).view(np.int64).tolist() == sorted((w for w, _ in wanted), key=lambda w: w % 2**64)
+
+
 def test_empty_table_and_no_wanted_texts(spark):
     documents = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
     assert cross_entropy_difference(documents.where("false"), F.lit(True)).count() == 0
